@@ -38,13 +38,13 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     non-null. ``buckets`` bounds how many pieces a single group is cut into.
     """
     x = _numeric(df, order_cols[0])
-    bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return df.withColumn(RANK, F.lit(None).cast("long")).withColumn(GROUP_SIZE, F.lit(0).cast("long"))
-    width = (hi - lo) / buckets if hi > lo else 1.0
-    bucket = F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-    staged = df.withColumn(_BUCKET, bucket)
+    # One-row aggregate of the order range, joined to every row: a provably tiny
+    # broadcast that keeps the plan lazy (no driver round trip, upstream exchanges reused).
+    bounds = df.agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    width = F.when(span > 0, span / F.lit(float(buckets))).otherwise(F.lit(1.0))
+    bucket = F.least(F.floor((x - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+    staged = df.join(F.broadcast(bounds)).withColumn(_BUCKET, bucket).drop("_lo", "_hi")
 
     counts = staged.groupBy(*group_cols, _BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import standin_factors
 from shelfwise.functions.vectors import dot
+from shelfwise.session import ship_package
 
 USER_BLOCK_ROWS = 1024
 ITEM_BLOCK_ROWS = 4096
@@ -158,6 +159,7 @@ def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None
     (user_id, book_id) pairs that may not be recommended. A ``k`` above the catalogue
     returns all of it. Readers absent from ``users`` get no rows.
     """
+    ship_package(users.sparkSession)
     n_ub, n_ib, item_side = _layout(users, items, user_block_rows, item_block_rows)
     user_rows = (users.select("user_id", "features", F.lit(None).cast("long").alias("book_id"), F.lit(0).alias("kind"))
                  .withColumn("ub", _block("user_id", n_ub))
@@ -220,6 +222,7 @@ def user_auc(users: DataFrame, items: DataFrame, positives: DataFrame,
     exclusion of positives from the negatives. Null when P or N is 0.
     Output: user_id, auc, n_pos, n_neg.
     """
+    ship_package(users.sparkSession)
     items_b = _with_bias(items)
     n_items = items_b.count()
     pos = (positives.select("user_id", "book_id").distinct()

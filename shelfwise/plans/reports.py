@@ -23,7 +23,7 @@ from shelfwise.operators.shelf_state import shelf_state_as_of as as_of_op
 from shelfwise.plans.sql_parts import (ENGAGED_ONLY, SPLIT_CTES, STATE_ONLY, WARM_CTES, q, u, with_ctes,
                                        CURRENT_STATE, ENGAGED, ACTIVE, SAMPLED, COHORTS, HOLDOUT)
 from shelfwise.sources.tables import read_table
-from shelfwise.session import ensure_runtime_conf
+from shelfwise.session import ensure_runtime_conf, shared_dir
 
 DEFAULT_AS_OF = "2015-01-01 00:00:00"
 
@@ -42,8 +42,14 @@ def _engaged(spark, base_dir):
 
 
 def split_rows(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
-    """The default split as one labelled table (user_id, book_id, rating, split)."""
-    return splits.labelled_split(_events(spark, base_dir), fraction=fraction, seed=seed)
+    """The default split as one labelled table (user_id, book_id, rating, split).
+
+    The split is the stage boundary of the workflow, so it is checkpointed to the shared
+    folder: downstream jobs start from the materialised table instead of re-running (and
+    re-planning) the event reduction in every branch, and survive executor loss.
+    """
+    shared_dir(spark)
+    return splits.labelled_split(_events(spark, base_dir), fraction=fraction, seed=seed).checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- shelf state
