@@ -118,7 +118,15 @@ def _top_k_rows(scores: np.ndarray, k: int) -> np.ndarray:
     return (above | chosen_ties) & valid
 
 
-def _top_k_kernel(k: int):
+def _norms(f: np.ndarray) -> np.ndarray:
+    """Euclidean norms with squares summed in index order (matches the JVM ``norm``)."""
+    total = np.zeros(f.shape[0], dtype=np.float64)
+    for j in range(f.shape[1]):
+        total += f[:, j] * f[:, j]
+    return np.sqrt(total)
+
+
+def _top_k_kernel(k: int, metric: str = "dot"):
     def kernel(user_side: pd.DataFrame, item_side: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "book_id": pd.Series([], dtype="int64"),
                               "score": pd.Series([], dtype="float64")})
@@ -128,8 +136,11 @@ def _top_k_kernel(k: int):
         item_side = item_side.sort_values("book_id", kind="stable")
         book_ids = item_side["book_id"].to_numpy(dtype=np.int64)
         user_ids = factors["user_id"].to_numpy(dtype=np.int64)
-        scores = block_scores(_feature_matrix(factors["features"]), _feature_matrix(item_side["features"]),
-                              item_side["bias"].to_numpy(dtype=np.float64))
+        user_f = _feature_matrix(factors["features"])
+        item_f = _feature_matrix(item_side["features"])
+        scores = block_scores(user_f, item_f, item_side["bias"].to_numpy(dtype=np.float64))
+        if metric == "cosine":
+            scores = scores / (_norms(user_f)[:, None] * _norms(item_f)[None, :])
         seen = user_side[user_side["kind"] == 1]
         if not seen.empty:
             row_of = pd.Series(np.arange(len(user_ids)), index=user_ids)
@@ -152,14 +163,18 @@ def _layout(users: DataFrame, items: DataFrame, user_block_rows: int, item_block
 
 
 def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None,
-          user_block_rows: int = USER_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS) -> DataFrame:
+          user_block_rows: int = USER_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
+          metric: str = "dot") -> DataFrame:
     """Each reader's ``k`` best books: (user_id, pos, book_id, score).
 
     Order is score descending, then book_id ascending. ``exclude`` holds
     (user_id, book_id) pairs that may not be recommended. A ``k`` above the catalogue
-    returns all of it. Readers absent from ``users`` get no rows.
+    returns all of it. Readers absent from ``users`` get no rows. ``metric='cosine'``
+    scores a.b / (|a| |b|) instead of the dot product plus bias.
     """
     ship_package(users.sparkSession)
+    # Fresh attributes for the reader side, so readers and books may come from one table.
+    users = users.select("user_id", F.transform("features", lambda v: v).alias("features"))
     n_ub, n_ib, item_side = _layout(users, items, user_block_rows, item_block_rows)
     user_rows = (users.select("user_id", "features", F.lit(None).cast("long").alias("book_id"), F.lit(0).alias("kind"))
                  .withColumn("ub", _block("user_id", n_ub))
@@ -173,7 +188,7 @@ def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None
         user_rows = user_rows.unionByName(seen)
     candidates = (user_rows.groupBy("ub", "ib")
                   .cogroup(item_side.select("ub", "ib", "book_id", "features", "bias").groupBy("ub", "ib"))
-                  .applyInPandas(_top_k_kernel(k), "user_id long, book_id long, score double"))
+                  .applyInPandas(_top_k_kernel(k, metric), "user_id long, book_id long, score double"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("book_id").asc())
     return (candidates.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
             .select("user_id", F.col("pos").cast("int"), "book_id", "score"))
