@@ -126,3 +126,20 @@ pairs AS (SELECT a.book_id, b.book_id AS neighbor_id,
   FROM nz a, nz b WHERE a.book_id <> b.book_id),
 ranked_pairs AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY cosine DESC, neighbor_id) AS rank FROM pairs)
 SELECT book_id, rank::INTEGER AS rank, neighbor_id, cosine FROM ranked_pairs WHERE rank <= 10"""
+
+
+def top_books_for_validation_readers(spark: SparkSession, base_dir: str, k: int = 10,
+                                     fraction: float = 1.0) -> DataFrame:
+    """The k best books for each validation reader under the ALS rating model.
+
+    Splits every active reader (``fraction`` 1.0 by default, so small tables still have
+    validation readers), fits ALS on train and ranks the whole training catalogue.
+    Output: user_id, pos, book_id, score.
+    """
+    ensure_runtime_conf(spark)
+    out = new_work_path(spark, "split")
+    paths = write_splits(spark, base_dir, out, fraction=fraction)
+    train, val = read_split(spark, paths["train"]), read_split(spark, paths["val"])
+    users, books = fit_als(train, **ALS_PARAMS)
+    readers = users.join(val.select("user_id").distinct(), "user_id", "left_semi")
+    return scoring.top_k(readers, books, k)
