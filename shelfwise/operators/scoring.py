@@ -197,77 +197,80 @@ def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None
 # ---------------------------------------------------------------- AUC by rank sums
 
 def _auc_kernel(user_side: pd.DataFrame, item_side: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "below": pd.Series([], dtype="float64")})
+    empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "grp": pd.Series([], dtype="object"),
+                          "below": pd.Series([], dtype="float64")})
     factors = user_side[user_side["kind"] == 0]
-    if factors.empty or item_side.empty:
+    positives = user_side[user_side["kind"] == 1]
+    if factors.empty or item_side.empty or positives.empty:
         return empty
     scores = block_scores(_feature_matrix(factors["features"]), _feature_matrix(item_side["features"]),
                           item_side["bias"].to_numpy(dtype=np.float64))
     scores.sort(axis=1)
     slot = pd.Series(np.arange(len(factors)), index=pd.MultiIndex.from_arrays(
-        [factors["user_id"].to_numpy(), factors["chunk"].to_numpy()]))
-    positives = user_side[user_side["kind"] == 1]
-    if positives.empty:
-        return empty
+        [factors["user_id"].to_numpy(), factors["grp"].to_numpy(), factors["chunk"].to_numpy()]))
     rows = slot.reindex(pd.MultiIndex.from_arrays(
-        [positives["user_id"].to_numpy(), positives["chunk"].to_numpy()])).to_numpy()
+        [positives["user_id"].to_numpy(), positives["grp"].to_numpy(), positives["chunk"].to_numpy()])).to_numpy()
     keep = ~np.isnan(rows)
     rows = rows[keep].astype(np.int64)
     pos_scores = positives["score"].to_numpy(dtype=np.float64)[keep]
-    below = np.empty(len(rows))
-    for r in np.unique(rows):
-        sel = rows == r
-        line = scores[r]
-        lo = np.searchsorted(line, pos_scores[sel], side="left")
-        hi = np.searchsorted(line, pos_scores[sel], side="right")
-        below[sel] = lo + 0.5 * (hi - lo)
-    out = pd.DataFrame({"user_id": positives["user_id"].to_numpy()[keep], "below": below})
-    return out.groupby("user_id", as_index=False)["below"].sum()
+    # Rows of the sorted score matrix, gathered per positive: counts below and tied.
+    lines = scores[rows]
+    lo = np.array([np.searchsorted(line, v, side="left") for line, v in zip(lines, pos_scores)], dtype=np.float64)
+    hi = np.array([np.searchsorted(line, v, side="right") for line, v in zip(lines, pos_scores)], dtype=np.float64)
+    out = pd.DataFrame({"user_id": positives["user_id"].to_numpy()[keep], "grp": positives["grp"].to_numpy()[keep],
+                        "below": lo + 0.5 * (hi - lo)})
+    return out.groupby(["user_id", "grp"], as_index=False)["below"].sum()
 
 
 def user_auc(users: DataFrame, items: DataFrame, positives: DataFrame,
              user_block_rows: int = USER_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
-             positive_chunk: int = POSITIVE_CHUNK) -> DataFrame:
+             positive_chunk: int = POSITIVE_CHUNK, group_col: str | None = None) -> DataFrame:
     """Per-reader ROC AUC of the model over all books of ``items``.
 
-    ``positives`` are (user_id, book_id) pairs; books outside ``items`` are ignored and
-    every other catalogue book is a negative. With ties counting one half,
-    AUC = (sum over positives of #books scoring below + half the #books tied, itself
-    included) - P^2/2, divided by P*N; this equals the rank-sum formula and needs no
-    exclusion of positives from the negatives. Null when P or N is 0.
-    Output: user_id, auc, n_pos, n_neg.
+    ``positives`` are (user_id, book_id) pairs, optionally tagged by ``group_col`` (for
+    example the split) to score several positive sets in one pass; books outside
+    ``items`` are ignored and every other catalogue book is a negative. With ties
+    counting one half, AUC = (sum over positives of #books scoring below + half the
+    #books tied, itself included - P^2/2) / (P*N); this equals the rank-sum formula and
+    needs no exclusion of positives from the negatives. Null when P or N is 0.
+    Output: user_id[, group_col], auc, n_pos, n_neg.
     """
     ship_package(users.sparkSession)
     items_b = _with_bias(items)
     n_items = items_b.count()
-    pos = (positives.select("user_id", "book_id").distinct()
+    grp = F.col(group_col).cast("string") if group_col else F.lit("")
+    pos = (positives.select("user_id", "book_id", grp.alias("grp")).distinct()
            .join(items_b.select("book_id", F.col("features").alias("if_"), "bias"), "book_id")
            .join(users.select("user_id", F.col("features").alias("uf")), "user_id")
-           .select("user_id", "book_id", score_expr().alias("score")))
-    counts = pos.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_pos"))
-    chunks = counts.select("user_id", "n_pos", F.ceil(F.col("n_pos") / positive_chunk).cast("int").alias("n_chunks"))
-    pos = (pos.join(chunks.select("user_id", "n_chunks"), "user_id")
+           .select("user_id", "grp", "book_id", score_expr().alias("score")))
+    counts = pos.groupBy("user_id", "grp").agg(F.count(F.lit(1)).alias("n_pos"))
+    chunks = counts.select("user_id", "grp", "n_pos",
+                           F.ceil(F.col("n_pos") / positive_chunk).cast("int").alias("n_chunks"))
+    pos = (pos.join(chunks.select("user_id", "grp", "n_chunks"), ["user_id", "grp"])
            .withColumn("chunk", F.pmod(F.xxhash64("user_id", "book_id"), F.col("n_chunks")).cast("int")))
 
     virtual = (users.join(chunks, "user_id")
                .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))))
     n_ub, n_ib, item_side = _layout(virtual, items, user_block_rows, item_block_rows)
-    ub = F.pmod(F.xxhash64("user_id", "chunk"), F.lit(n_ub)).cast("int")
-    factor_rows = (virtual.select("user_id", "chunk", "features", F.lit(None).cast("double").alias("score"),
+    ub = F.pmod(F.xxhash64("user_id", "grp", "chunk"), F.lit(n_ub)).cast("int")
+    every_ib = F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))
+    factor_rows = (virtual.select("user_id", "grp", "chunk", "features", F.lit(None).cast("double").alias("score"),
                                   F.lit(0).alias("kind"))
-                   .withColumn("ub", ub).withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))))
-    pos_rows = (pos.select("user_id", "chunk", F.lit(None).cast(users.schema["features"].dataType).alias("features"),
+                   .withColumn("ub", ub).withColumn("ib", every_ib))
+    pos_rows = (pos.select("user_id", "grp", "chunk",
+                           F.lit(None).cast(users.schema["features"].dataType).alias("features"),
                            "score", F.lit(1).alias("kind"))
-                .withColumn("ub", ub).withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))))
+                .withColumn("ub", ub).withColumn("ib", every_ib))
     sums = (factor_rows.unionByName(pos_rows).groupBy("ub", "ib")
             .cogroup(item_side.select("ub", "ib", "book_id", "features", "bias").groupBy("ub", "ib"))
-            .applyInPandas(_auc_kernel, "user_id long, below double")
-            .groupBy("user_id").agg(F.sum("below").alias("below")))
+            .applyInPandas(_auc_kernel, "user_id long, grp string, below double")
+            .groupBy("user_id", "grp").agg(F.sum("below").alias("below")))
     n_neg = F.lit(n_items) - F.col("n_pos")
     auc = (F.col("below") - F.col("n_pos").cast("double") ** 2 / 2) / (F.col("n_pos") * n_neg)
-    return counts.join(sums, "user_id").select(
-        "user_id", F.when((F.col("n_pos") > 0) & (n_neg > 0), auc).alias("auc"),
-        F.col("n_pos").cast("long"), n_neg.cast("long").alias("n_neg"))
+    out = counts.join(sums, ["user_id", "grp"])
+    keys = ["user_id"] + ([F.col("grp").alias(group_col)] if group_col else [])
+    return out.select(*keys, F.when((F.col("n_pos") > 0) & (n_neg > 0), auc).alias("auc"),
+                      F.col("n_pos").cast("long"), n_neg.cast("long").alias("n_neg"))
 
 
 # ---------------------------------------------------------------- ranking metrics

@@ -221,15 +221,12 @@ USER_AUC_SQL = _auc_sql("val")
 
 def mean_auc_by_split(spark, base_dir):
     rows, users, items = _standin(spark, base_dir)
-    parts = []
-    for split in splits.SPLITS:
-        per_user = _user_auc(rows, users, items, split).where(F.col("auc").isNotNull())
-        parts.append(per_user.agg(F.avg("auc").alias("mean_auc"), F.count(F.lit(1)).alias("n_users"))
-                     .select(F.lit(split).alias("split"), "mean_auc", "n_users"))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    positives = splits.warm_split(rows).select("user_id", "book_id", "split")
+    per_user = scoring.user_auc(users, items, positives, group_col="split").where(F.col("auc").isNotNull())
+    stats = per_user.groupBy("split").agg(F.avg("auc").alias("mean_auc"), F.count(F.lit(1)).alias("n_users"))
+    names = spark.createDataFrame([(s,) for s in splits.SPLITS], "split string")
+    return names.join(stats, "split", "left").select(
+        "split", "mean_auc", F.coalesce(F.col("n_users"), F.lit(0)).cast("long").alias("n_users"))
 
 
 MEAN_AUC_BY_SPLIT_SQL = " UNION ALL ".join(

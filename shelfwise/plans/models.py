@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.models.als import als_fit as fit_als
 from shelfwise.models.als import factor_table
-from shelfwise.operators import neighbors, scoring, splits
+from shelfwise.models.warp import warp_fit as fit_warp
+from shelfwise.operators import encoding, neighbors, scoring, splits
+from shelfwise.plans import reports
 from shelfwise.plans.ingest import _LATEST, latest_item_factors
 from shelfwise.plans.split_job import write_splits
 from shelfwise.session import ensure_runtime_conf, new_work_path
@@ -143,3 +145,50 @@ def top_books_for_validation_readers(spark: SparkSession, base_dir: str, k: int
     users, books = fit_als(train, **ALS_PARAMS)
     readers = users.join(val.select("user_id").distinct(), "user_id", "left_semi")
     return scoring.top_k(readers, books, k)
+
+
+# ---------------------------------------------------------------- WARP
+
+WARP_PARAMS = dict(components=20, learning_rate=0.01, epochs=15, seed=1)
+
+
+def fit_warp_on_split(split_rows: DataFrame, **params):
+    """Encode the warm split, fit WARP on its train matrix; return (matrices, readers, books)."""
+    matrices = encoding.interaction_matrices(splits.warm_split(split_rows)).checkpoint(eager=True)
+    n_books = matrices.select("n_books").first()["n_books"]
+    train = matrices.where(F.col("split") == "train")
+    users, books = fit_warp(train, n_books, **{**WARP_PARAMS, **params})
+    return matrices, users, books
+
+
+def warp_fit(spark, base_dir):
+    _, users, books = fit_warp_on_split(reports.split_rows(spark, base_dir))
+    return (users.select(F.lit("user").alias("side"), F.col("user_idx").alias("idx"), "features",
+                         F.lit(None).cast("float").alias("bias"))
+            .unionByName(books.select(F.lit("book").alias("side"), F.col("book_idx").alias("idx"), "features",
+                                      "bias")))
+
+
+def evaluate_warp(matrices: DataFrame, users: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
+    """Mean per-reader AUC on train, val and test, and test precision@k, as (metric, value)."""
+    readers = users.select(F.col("user_idx").cast("long").alias("user_id"), "features")
+    items = books.select(F.col("book_idx").cast("long").alias("book_id"), "features", "bias")
+    coords = matrices.select(F.col("user_idx").cast("long").alias("user_id"),
+                             F.col("book_idx").cast("long").alias("book_id"), "split")
+    per_user = scoring.user_auc(readers, items, coords, group_col="split")
+    rows = [per_user.groupBy("split").agg(F.avg("auc").alias("value"))
+            .select(F.concat(F.lit("auc_"), F.col("split")).alias("metric"), "value")]
+    test = coords.where(F.col("split") == "test")
+    recs = scoring.top_k(readers.join(test.select("user_id").distinct(), "user_id", "left_semi"), items, k)
+    truth = test.groupBy("user_id").agg(F.collect_set("book_id").alias("relevant"))
+    rows.append(scoring.ranking_metrics(recs, truth, k).agg(F.avg("precision").alias("value"))
+                .select(F.lit(f"precision_at_{k}").alias("metric"), "value"))
+    result = rows[0]
+    for part in rows[1:]:
+        result = result.unionByName(part)
+    return result.select("metric", F.col("value").cast("double"))
+
+
+def warp_evaluate(spark, base_dir):
+    matrices, users, books = fit_warp_on_split(reports.split_rows(spark, base_dir))
+    return evaluate_warp(matrices, users, books)
