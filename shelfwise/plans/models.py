@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.models.als import als_fit as fit_als
 from shelfwise.models.als import factor_table
+from shelfwise.models.tsne import tsne as run_tsne
 from shelfwise.models.warp import warp_fit as fit_warp
-from shelfwise.operators import encoding, neighbors, scoring, splits
-from shelfwise.plans import reports
+from shelfwise.operators import encoding, item_map, neighbors, scoring, splits
+from shelfwise.plans import ingest, reports
 from shelfwise.plans.ingest import _LATEST, latest_item_factors
 from shelfwise.plans.split_job import write_splits
 from shelfwise.session import ensure_runtime_conf, new_work_path
@@ -192,3 +193,27 @@ def evaluate_warp(matrices: DataFrame, users: DataFrame, books: DataFrame, k: in
 def warp_evaluate(spark, base_dir):
     matrices, users, books = fit_warp_on_split(reports.split_rows(spark, base_dir))
     return evaluate_warp(matrices, users, books)
+
+
+# ---------------------------------------------------------------- item maps
+
+TSNE_PARAMS = dict(learning_rate=50.0, iterations=300)
+
+
+def tsne_project(spark, base_dir, **params):
+    """2-D t-SNE layout of every book's latest exported factors: book_id, x, y."""
+    points = latest_item_factors(spark, base_dir).select(F.col("book_id").alias("id"), "features")
+    layout = run_tsne(points, **{**TSNE_PARAMS, **params})
+    return layout.select(F.col("id").alias("book_id"), "x", "y")
+
+
+def item_factor_map(spark, base_dir, n: int = ingest.SAMPLE_DRAWS, seed: int = ingest.SAMPLE_SEED, **params):
+    """Plot-ready map: n keyed draws of item factors, laid out by t-SNE, tagged with genres.
+
+    Output: draw, book_id, x, y, genre (one row per genre of the drawn book; null when
+    the book has none).
+    """
+    draws = ingest.sample_item_factors(spark, base_dir, n, seed).checkpoint(eager=True)
+    layout = run_tsne(draws.select(F.col("draw").alias("id"), "features"), **{**TSNE_PARAMS, **params})
+    tagged = item_map.label_item_genres(draws, ingest._membership(spark, base_dir))
+    return tagged.join(layout.withColumnRenamed("id", "draw"), "draw").select("draw", "book_id", "x", "y", "genre")
