@@ -18,11 +18,12 @@ RUNTIME_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfwise",
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for these jobs."""
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session configured for these jobs (local runs and tests)."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
