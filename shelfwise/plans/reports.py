@@ -423,3 +423,30 @@ g AS (SELECT run_id, sum((2 * i - (SELECT n FROM nb) - 1) * x) / ((SELECT n FROM
 SELECT p.run_id, p.n_lists, p.n_books_recommended, p.n_books_recommended / (SELECT n FROM nb) AS coverage,
   t.top / p.n_rows AS top_share, coalesce(g.gini, 0) AS gini
 FROM per_run p JOIN top t USING (run_id) LEFT JOIN g USING (run_id)"""
+
+
+EDITION_GROUPS_SQL = """
+SELECT work_id, count(*) AS n_editions, list_sort(list(book_id)) AS book_ids, min(nt) AS norm_title,
+  count(DISTINCT nt) AS n_titles
+FROM (SELECT work_id, book_id,
+  lower(regexp_replace(regexp_replace(title, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS nt FROM books)
+GROUP BY work_id"""
+
+SERVED_LIST_CHECKS_SQL = """
+WITH d AS (SELECT run_id, user_id, pos, book_id, score, served_at, count(*) AS copies FROM served_recs GROUP BY ALL),
+per AS (SELECT run_id, user_id, sum(copies) AS n_rows, count(*) AS n_distinct, count(DISTINCT book_id) AS n_books,
+  max(pos) AS max_pos, count(DISTINCT pos) FILTER (WHERE pos >= 1) AS n_pos,
+  sum(CASE WHEN score IS NULL THEN copies ELSE 0 END) AS n_null FROM d GROUP BY ALL),
+unk AS (SELECT run_id, user_id,
+  count(DISTINCT book_id) FILTER (WHERE book_id NOT IN (SELECT book_id FROM books)) AS n_unknown
+  FROM served_recs GROUP BY ALL),
+bp AS (SELECT run_id, user_id, pos, min(score) AS lo, max(score) AS hi FROM served_recs WHERE score IS NOT NULL
+  GROUP BY ALL),
+ord AS (SELECT run_id, user_id, bool_and(coalesce(lo >= later_hi, true)) AS ok FROM (
+  SELECT *, max(hi) OVER (PARTITION BY run_id, user_id ORDER BY pos ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+  AS later_hi FROM bp) GROUP BY ALL)
+SELECT p.run_id, p.user_id, p.n_rows::BIGINT AS n_rows, (p.n_rows - p.n_distinct)::BIGINT AS n_repeated_rows,
+  (p.n_distinct - p.n_books)::BIGINT AS n_duplicate_books, (greatest(p.max_pos, 0) - p.n_pos)::BIGINT AS missing_pos,
+  p.n_null::BIGINT AS n_null_scores, coalesce(u.n_unknown, 0)::BIGINT AS n_unknown_books,
+  coalesce(o.ok, true) AS score_order_ok
+FROM per p LEFT JOIN unk u USING (run_id, user_id) LEFT JOIN ord o USING (run_id, user_id)"""
