@@ -126,7 +126,7 @@ def _norms(f: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
-def _top_k_kernel(k: int, metric: str = "dot"):
+def _top_k_kernel(k: int, metric: str = "dot", skip_same_id: bool = False):
     def kernel(user_side: pd.DataFrame, item_side: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "book_id": pd.Series([], dtype="int64"),
                               "score": pd.Series([], dtype="float64")})
@@ -149,6 +149,8 @@ def _top_k_kernel(k: int, metric: str = "dot"):
             c = col_of.reindex(seen["book_id"].to_numpy()).to_numpy()
             ok = ~(np.isnan(r) | np.isnan(c))
             scores[r[ok].astype(np.int64), c[ok].astype(np.int64)] = -np.inf
+        if skip_same_id:
+            scores[user_ids[:, None] == book_ids[None, :]] = -np.inf
         rows, cols = np.nonzero(_top_k_rows(scores, k))
         return pd.DataFrame({"user_id": user_ids[rows], "book_id": book_ids[cols], "score": scores[rows, cols]})
     return kernel
@@ -164,36 +166,58 @@ def _layout(users: DataFrame, items: DataFrame, user_block_rows: int, item_block
 
 def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None,
           user_block_rows: int = USER_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
-          metric: str = "dot") -> DataFrame:
+          metric: str = "dot", group_col: str | None = None, skip_same_id: bool = False) -> DataFrame:
     """Each reader's ``k`` best books: (user_id, pos, book_id, score).
 
     Order is score descending, then book_id ascending. ``exclude`` holds
-    (user_id, book_id) pairs that may not be recommended. A ``k`` above the catalogue
-    returns all of it. Readers absent from ``users`` get no rows. ``metric='cosine'``
-    scores a.b / (|a| |b|) instead of the dot product plus bias.
+    (user_id, book_id) pairs that may not be recommended; ``skip_same_id`` drops pairs
+    whose two ids are equal. A ``k`` above the catalogue returns all of it. Readers
+    absent from ``users`` get no rows. ``metric='cosine'`` scores a.b / (|a| |b|)
+    instead of the dot product plus bias. With ``group_col`` on both sides, readers are
+    only scored against books of the same group (a reader may sit in several groups);
+    blocks are sized per group, so a large group is split into bounded block pairs.
     """
-    ship_package(users.sparkSession)
+    spark = users.sparkSession
+    ship_package(spark)
+    grp = (lambda df: F.col(group_col)) if group_col else (lambda df: F.lit(0))
     # Fresh attributes for the reader side, so readers and books may come from one table.
-    users = users.select("user_id", F.transform("features", lambda v: v).alias("features"))
-    n_ub, n_ib, item_side = _layout(users, items, user_block_rows, item_block_rows)
-    user_rows = (users.select("user_id", "features", F.lit(None).cast("long").alias("book_id"), F.lit(0).alias("kind"))
-                 .withColumn("ub", _block("user_id", n_ub))
-                 .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))))
+    users = users.select("user_id", grp(users).alias("_g"), F.transform("features", lambda v: v).alias("features"))
+    items = _grouped_items(items, grp)
+    u_blocks = users.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(user_block_rows)).cast("int").alias("_nub"))
+    i_blocks = items.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(item_block_rows)).cast("int").alias("_nib"))
+    sizes = u_blocks.join(i_blocks, "_g")
+    user_rows = (users.join(sizes, "_g")
+                 .select("_g", "user_id", "features", F.lit(None).cast("long").alias("book_id"), F.lit(0).alias("kind"),
+                         F.pmod(F.xxhash64("user_id"), F.col("_nub")).cast("int").alias("ub"),
+                         F.explode(F.sequence(F.lit(0), F.col("_nib") - 1)).alias("ib")))
     if exclude is not None:
         seen = (exclude.select("user_id", "book_id").distinct()
-                .join(users.select("user_id"), "user_id", "left_semi")
-                .select("user_id", F.lit(None).cast(users.schema["features"].dataType).alias("features"),
-                        "book_id", F.lit(1).alias("kind"))
-                .withColumn("ub", _block("user_id", n_ub)).withColumn("ib", _block("book_id", n_ib)))
+                .join(users.select("user_id", "_g"), "user_id")
+                .join(sizes, "_g")
+                .select("_g", "user_id", F.lit(None).cast(users.schema["features"].dataType).alias("features"),
+                        "book_id", F.lit(1).alias("kind"),
+                        F.pmod(F.xxhash64("user_id"), F.col("_nub")).cast("int").alias("ub"),
+                        F.pmod(F.xxhash64("book_id"), F.col("_nib")).cast("int").alias("ib")))
         user_rows = user_rows.unionByName(seen)
-    candidates = (user_rows.groupBy("ub", "ib")
-                  .cogroup(item_side.select("ub", "ib", "book_id", "features", "bias").groupBy("ub", "ib"))
-                  .applyInPandas(_top_k_kernel(k, metric), "user_id long, book_id long, score double"))
+    item_rows = (items.join(sizes, "_g")
+                 .select("_g", "book_id", "features", "bias",
+                         F.pmod(F.xxhash64("book_id"), F.col("_nib")).cast("int").alias("ib"),
+                         F.explode(F.sequence(F.lit(0), F.col("_nub") - 1)).alias("ub")))
+    candidates = (user_rows.groupBy("_g", "ub", "ib")
+                  .cogroup(item_rows.groupBy("_g", "ub", "ib"))
+                  .applyInPandas(_top_k_kernel(k, metric, skip_same_id), "user_id long, book_id long, score double"))
+    if group_col:
+        candidates = candidates.groupBy("user_id", "book_id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("book_id").asc())
     return (candidates.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
             .select("user_id", F.col("pos").cast("int"), "book_id", "score"))
 
 
+def _grouped_items(items: DataFrame, grp) -> DataFrame:
+    bias = F.coalesce(F.col("bias").cast("double"), F.lit(0.0)) if "bias" in items.columns else F.lit(0.0)
+    return items.select("book_id", grp(items).alias("_g"), "features", bias.alias("bias"))
+
+
 # ---------------------------------------------------------------- AUC by rank sums
 
 def _auc_kernel(user_side: pd.DataFrame, item_side: pd.DataFrame) -> pd.DataFrame:
