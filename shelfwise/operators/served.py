@@ -21,7 +21,7 @@ def list_books(served: DataFrame) -> DataFrame:
             .join(served_at, LIST).select(*LIST, "book_id", "rank", "served_at"))
 
 
-def _judged(served: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _hits_and_relevance(served: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(hits per list and rank, relevant-set size per list).
 
     Events reduce to the last update per (reader, book) with a partially aggregated
@@ -42,7 +42,7 @@ def _judged(served: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]
 
 def served_precision(served: DataFrame, events: DataFrame, ks=(10, 20)) -> DataFrame:
     """Mean precision@k of the lists of each run, for each k."""
-    hits, relevant = _judged(served, events)
+    hits, relevant = _hits_and_relevance(served, events)
     per_list = hits.groupBy(*LIST).agg(
         *[F.count(F.when(F.col("hit") & (F.col("rank") <= k), 1)).alias(f"_h{k}") for k in ks])
     rows = relevant.join(per_list, LIST, "left")
@@ -56,7 +56,7 @@ def served_precision(served: DataFrame, events: DataFrame, ks=(10, 20)) -> DataF
 
 def served_map(served: DataFrame, events: DataFrame) -> DataFrame:
     """Mean average precision of the lists of each run; AP is 0 when nothing is relevant."""
-    hits, relevant = _judged(served, events)
+    hits, relevant = _hits_and_relevance(served, events)
     w = Window.partitionBy(*LIST).orderBy("rank")
     ap_terms = (hits.where(F.col("hit"))
                 .withColumn("_nth", F.row_number().over(w))
