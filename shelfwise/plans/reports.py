@@ -23,7 +23,8 @@ from shelfwise.operators.shelf_state import shelf_state_as_of as as_of_op
 from shelfwise.plans.sql_parts import (ENGAGED_ONLY, SPLIT_CTES, STATE_ONLY, WARM_CTES, q, u, with_ctes,
                                        CURRENT_STATE, ENGAGED, ACTIVE, SAMPLED, COHORTS, HOLDOUT)
 from shelfwise.sources.tables import read_table
-from shelfwise.session import ensure_runtime_conf, shared_dir
+from shelfwise.session import ensure_runtime_conf, new_work_path, shared_dir
+from shelfwise.sources.storage import write_parquet_atomic
 
 DEFAULT_AS_OF = "2015-01-01 00:00:00"
 
@@ -205,8 +206,18 @@ SELECT user_id, pos::INTEGER AS pos, book_id, popularity FROM ranked WHERE pos <
 
 # ---------------------------------------------------------------- data quality
 
+def check_shelf_events(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Flag every event, write clean and quarantined rows apart, return all flagged rows."""
+    flagged = quality.shelf_event_checks(_events(spark, base_dir), read_table(spark, base_dir, "books"))
+    flagged = flagged.checkpoint(eager=True)
+    columns = [c for c in flagged.columns if c != "quarantine"]
+    write_parquet_atomic(flagged.where(~F.col("quarantine")).select(*columns), f"{out_dir}/clean")
+    write_parquet_atomic(flagged.where(F.col("quarantine")).select(*columns), f"{out_dir}/quarantine")
+    return flagged
+
+
 def shelf_event_checks(spark, base_dir):
-    return quality.shelf_event_checks(_events(spark, base_dir), read_table(spark, base_dir, "books"))
+    return check_shelf_events(spark, base_dir, new_work_path(spark, "shelf_event_checks"))
 
 
 SHELF_EVENT_CHECKS_SQL = """
