@@ -20,8 +20,6 @@ bit, which matters for ties and for AUC.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -79,10 +77,6 @@ def rmse(joined: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- block layout
 
-def _n_blocks(df: DataFrame, rows_per_block: int) -> int:
-    return max(1, math.ceil(df.count() / rows_per_block))
-
-
 def _block(col: str, n: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
@@ -156,14 +150,6 @@ def _top_k_kernel(k: int, metric: str = "dot", skip_same_id: bool = False):
     return kernel
 
 
-def _layout(users: DataFrame, items: DataFrame, user_block_rows: int, item_block_rows: int):
-    n_ub = _n_blocks(users, user_block_rows)
-    n_ib = _n_blocks(items, item_block_rows)
-    item_side = (_with_bias(items).withColumn("ib", _block("book_id", n_ib))
-                 .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)))))
-    return n_ub, n_ib, item_side
-
-
 def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None,
           user_block_rows: int = USER_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
           metric: str = "dot", group_col: str | None = None, skip_same_id: bool = False) -> DataFrame:
@@ -261,7 +247,6 @@ def user_auc(users: DataFrame, items: DataFrame, positives: DataFrame,
     """
     ship_package(users.sparkSession)
     items_b = _with_bias(items)
-    n_items = items_b.count()
     grp = F.col(group_col).cast("string") if group_col else F.lit("")
     pos = (positives.select("user_id", "book_id", grp.alias("grp")).distinct()
            .join(items_b.select("book_id", F.col("features").alias("if_"), "bias"), "book_id")
@@ -272,26 +257,31 @@ def user_auc(users: DataFrame, items: DataFrame, positives: DataFrame,
                            F.ceil(F.col("n_pos") / positive_chunk).cast("int").alias("n_chunks"))
     pos = (pos.join(chunks.select("user_id", "grp", "n_chunks"), ["user_id", "grp"])
            .withColumn("chunk", F.pmod(F.xxhash64("user_id", "book_id"), F.col("n_chunks")).cast("int")))
-
     virtual = (users.join(chunks, "user_id")
                .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))))
-    n_ub, n_ib, item_side = _layout(virtual, items, user_block_rows, item_block_rows)
-    ub = F.pmod(F.xxhash64("user_id", "grp", "chunk"), F.lit(n_ub)).cast("int")
-    every_ib = F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))
-    factor_rows = (virtual.select("user_id", "grp", "chunk", "features", F.lit(None).cast("double").alias("score"),
-                                  F.lit(0).alias("kind"))
-                   .withColumn("ub", ub).withColumn("ib", every_ib))
-    pos_rows = (pos.select("user_id", "grp", "chunk",
-                           F.lit(None).cast(users.schema["features"].dataType).alias("features"),
-                           "score", F.lit(1).alias("kind"))
-                .withColumn("ub", ub).withColumn("ib", every_ib))
+    # Block counts and the catalogue size as one-row aggregates (lazy, broadcast-bounded).
+    sizes = (virtual.agg(F.ceil(F.count(F.lit(1)) / F.lit(user_block_rows)).cast("int").alias("_nub"))
+             .join(items_b.agg(F.ceil(F.count(F.lit(1)) / F.lit(item_block_rows)).cast("int").alias("_nib"),
+                               F.count(F.lit(1)).alias("_n_items"))))
+    sizes = F.broadcast(sizes)
+    ub = F.pmod(F.xxhash64("user_id", "grp", "chunk"), F.col("_nub")).cast("int")
+    every_ib = F.explode(F.sequence(F.lit(0), F.col("_nib") - 1))
+    factor_rows = (virtual.join(sizes).select(
+        "user_id", "grp", "chunk", "features", F.lit(None).cast("double").alias("score"), F.lit(0).alias("kind"),
+        ub.alias("ub"), every_ib.alias("ib")))
+    pos_rows = (pos.join(sizes).select(
+        "user_id", "grp", "chunk", F.lit(None).cast(users.schema["features"].dataType).alias("features"),
+        "score", F.lit(1).alias("kind"), ub.alias("ub"), every_ib.alias("ib")))
+    item_side = items_b.join(sizes).select(
+        "book_id", "features", "bias", F.pmod(F.xxhash64("book_id"), F.col("_nib")).cast("int").alias("ib"),
+        F.explode(F.sequence(F.lit(0), F.col("_nub") - 1)).alias("ub"))
     sums = (factor_rows.unionByName(pos_rows).groupBy("ub", "ib")
-            .cogroup(item_side.select("ub", "ib", "book_id", "features", "bias").groupBy("ub", "ib"))
+            .cogroup(item_side.groupBy("ub", "ib"))
             .applyInPandas(_auc_kernel, "user_id long, grp string, below double")
             .groupBy("user_id", "grp").agg(F.sum("below").alias("below")))
-    n_neg = F.lit(n_items) - F.col("n_pos")
+    n_neg = F.col("_n_items") - F.col("n_pos")
     auc = (F.col("below") - F.col("n_pos").cast("double") ** 2 / 2) / (F.col("n_pos") * n_neg)
-    out = counts.join(sums, ["user_id", "grp"])
+    out = counts.join(sums, ["user_id", "grp"]).join(sizes)
     keys = ["user_id"] + ([F.col("grp").alias(group_col)] if group_col else [])
     return out.select(*keys, F.when((F.col("n_pos") > 0) & (n_neg > 0), auc).alias("auc"),
                       F.col("n_pos").cast("long"), n_neg.cast("long").alias("n_neg"))
