@@ -1,7 +1,7 @@
 """Removal of long byte strings that occur more than once in the corpus, by suffix arrays.
 
 A suffix array of a whole corpus fits no machine, so equal strings are first brought
-together. Every window of the given length elects an anchor, the 16 bytes with the least
+together. Every window of the given length elects an anchor, the 32 bytes with the least
 hash in it; equal windows elect equal anchors. Neighbouring windows with the same anchor
 form a segment. Only segments that share an anchor with another one can hold a repeated
 window. Equal segments are repeated as a whole. The distinct segments of an anchor go to one
@@ -25,7 +25,7 @@ from shelfwise.llm.suffix_array import permuted_common_prefixes, suffix_array
 from shelfwise.llm.words import Spans, mix, slices
 from shelfwise.session import ship_package
 
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 32
 SHARD_BYTES = 1 << 20
 MOST_SEGMENTS = 10_000
 MARK = "segment long, begin int, end int"
@@ -36,8 +36,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nda
     n_windows = len(data) - window + 1
     if n_windows < 1:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
-    eight = np.ndarray((len(data) - 7,), np.uint64, data.tobytes(), strides=(1,)).copy()
-    grams = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:] * np.uint64(0xD6E8FEB86659FD93))
+    content = Spans(data)
+    grams = content.runs(ANCHOR_BYTES)
     least = (grams & ~np.uint64(0xFFFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
     reach, span = window - ANCHOR_BYTES + 1, 1
     while span < reach:
@@ -54,7 +54,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nda
     starts = np.flatnonzero(whole & np.append(True, turn | ~whole[:-1]))
     ends = np.flatnonzero(whole & np.append(turn | ~whole[1:], True)) + window
     return (np.searchsorted(offsets, starts, "right") - 1, starts, ends, grams[anchors[starts]],
-            Spans(data).hash(starts, ends))
+            content.hash(starts, ends))
 
 
 def _listed(rows: DataFrame, window: int) -> DataFrame:
@@ -142,7 +142,7 @@ def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for name, copies, body in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
                 at = np.arange(len(body) - window + 1)
-                hashes = Spans(np.frombuffer(body, np.uint8)).hash(at, at + window).view(np.int64)
+                hashes = Spans(np.frombuffer(body, np.uint8)).runs(window).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), name)), pa.array(at, pa.int32()), pa.array(hashes),
                                                   pa.array(np.full(len(at), copies))], names=["segment", "begin", "window", "copies"])
 
@@ -195,7 +195,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, most_segments: int = MOST
     two places, in two texts or one; the places may overlap. All strings are judged on the
     texts as given, and none reaches from one text into the next. Returns ``row`` (see
     ``numbered``), ``n_bytes``, ``spans`` (start and end of each removed run) and ``kept``
-    (the bytes left, joined). ``window`` is at least 32.
+    (the bytes left, joined). ``window`` is at least 64.
     """
     ship_package(docs.sparkSession)
     rows = numbered(docs, "text")

@@ -74,6 +74,10 @@ class Spans:
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
+    def runs(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from each position on."""
+        return mix((self.sums[length:] - self.sums[:-length]) * self.inverse[:-length] + np.uint64(length))
+
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and row of every run of bytes other than white space; no run crosses rows."""
