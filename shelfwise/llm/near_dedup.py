@@ -26,7 +26,6 @@ from shelfwise.session import ship_package
 
 COUNTERS = 1 << 20
 COUNTER_PARTS = 16
-LONGEST_EXTENSION = 16
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -67,7 +66,7 @@ def shingle_counters(rows: DataFrame, words: int) -> np.ndarray:
                           or [np.zeros(COUNTERS, np.int64)])
 
 
-def _prefixes(hashes: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[list, list]:
+def _prefixes(hashes: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent: int, longer: float) -> tuple[list, list]:
     """Prefix and number of shingles that must be shared at least, of each set."""
     rank = ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
     usual = np.median(ranks)
@@ -79,13 +78,13 @@ def _prefixes(hashes: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent:
         order = np.lexsort((own, at))
         length = int(n) - required + 1
         excess = np.maximum(at[order[:length]] - usual, 0).mean() if n else 0
-        extension = int(min(1 + round(4 * excess), LONGEST_EXTENSION, max(required, 1)))
+        extension = max(1, min(required, int(longer * n * (1 + min(excess, 3)))))
         prefixes.append(own[order[:length + extension - 1]].view(np.int64))
         extensions.append(extension)
     return prefixes, extensions
 
 
-def profiles(rows: DataFrame, words: int, percent: int, ranks: np.ndarray) -> DataFrame:
+def profiles(rows: DataFrame, words: int, percent: int, ranks: np.ndarray, longer: float) -> DataFrame:
     """Of each of ``rows``: row, size of its set, two checksums of the set, its prefix and the share required."""
     held = rows.sparkSession.sparkContext.broadcast(ranks)
 
@@ -95,7 +94,7 @@ def profiles(rows: DataFrame, words: int, percent: int, ranks: np.ndarray) -> Da
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)])
                         for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
                 ends = np.cumsum(sizes)
-                prefixes, extensions = _prefixes(hashes, sizes, held.value, percent)
+                prefixes, extensions = _prefixes(hashes, sizes, held.value, percent, longer)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]), pa.int32()),
                     pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64), pa.int64()))
@@ -143,28 +142,33 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: float = 0.03) -> DataFrame:
     """Groups of near duplicates among the rows of ``docs`` (doc_id, text).
 
     A document's set holds its distinct runs of ``words`` words, A-Z in lower case; a text
     with fewer words is one run. Two documents link if at least ``percent`` of their union
-    is shared, and groups are what links connect. Returns one row per input row: ``row``,
+    is shared, and groups are what links connect. A prefix is lengthened by the share
+    ``longer`` of the set, up to four times that where its shingles are frequent; this
+    changes the effort, not the result. Returns one row per input row: ``row``,
     ``doc_id``, ``n_shingles``, ``component`` (smallest row of the group) and
     ``component_id`` (its smallest doc_id). Texts without words link with nothing.
     """
     ship_package(docs.sparkSession)
     rows = numbered(docs, "text")
     ranks = np.log2(1 + shingle_counters(rows, words)).astype(np.float32)
-    sets = stored(profiles(rows, words, percent, ranks))
-    classes = (sets.where("n > 0").groupBy("sum_a", "sum_b")
-               .agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("least").alias("least"),
-                    F.first("prefix").alias("prefix")))
-    about = stored(classes.select("row", "sum_a", "sum_b", "n", "least", F.size("prefix").alias("length"), "prefix"))
-    tokens = about.select("row", F.explode("prefix").alias("token"))
+    sets = stored(profiles(rows, words, percent, ranks, longer))
+    same = sets.where("n > 0").groupBy("sum_a", "sum_b")
+    about = stored(same.agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("least").alias("least"),
+                            F.first(F.size("prefix")).alias("length")))
     facts = about.select("row", F.struct("n", "least", "length").alias("facts"))
 
-    shared = tokens.groupBy("token").agg(F.min("row").alias("hub"), F.max("row").alias("last")).where("hub < last")
-    met = stored(tokens.join(shared.select("token", "hub"), "token"))
+    tokens = (same.agg(F.min("row").alias("row"), F.first("least").alias("least"), F.first("prefix").alias("prefix"))
+              .select("row", "least", F.explode("prefix").alias("token")))
+    twice = tokens.groupBy("token").agg((F.min("row") < F.max("row")).alias("twice")).where("twice").select("token")
+    shared = stored(tokens.join(twice, "token"))
+    able = shared.groupBy("row").agg((F.count("*") >= F.first("least")).alias("able")).where("able").select("row")
+    shared = shared.join(able, "row").select("token", "row")
+    met = stored(shared.join(shared.groupBy("token").agg(F.min("row").alias("hub")), "token"))
     texts = stored(rows.join(met.select("row").distinct(), "row", "left_semi"))
 
     def compare(pairs: DataFrame) -> DataFrame:
