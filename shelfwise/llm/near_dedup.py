@@ -12,9 +12,10 @@ a shingle, and what hangs together after that only meets other groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,29 +44,57 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray,
         yield first, hashes[new], np.bincount(rows[new], minlength=n_rows)
 
 
-def shingle_counters(rows: DataFrame, words: int) -> np.ndarray:
-    """Number of documents by shingle hash modulo ``COUNTERS``: a table of fixed size over all of ``rows``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, hashes, _ in shingle_sets(batch.column(1), words):
-                total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        parts = np.split(total, COUNTER_PARTS)
+def _summed_table(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Sum over all tasks of the table of ``COUNTERS`` numbers that ``count`` makes of a task's rows."""
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = np.split(count(batches), COUNTER_PARTS)
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()),
                                           pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
 
-    def add(parts):
-        import pandas as pd
-
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(c, np.int64) for c in parts["counts"]], axis=0)
         return pd.DataFrame({"part": parts["part"].iloc[:1], "counts": [total.tobytes()]})
 
-    summed = (rows.select("row", "text").mapInArrow(count, "part int, counts binary")
-              .groupBy("part").applyInPandas(add, "part int, counts binary").collect())
+    schema = "part int, counts binary"
+    summed = rows.mapInArrow(part, schema).groupBy("part").applyInPandas(add, schema).collect()
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(summed, key=lambda r: r["part"])]
                           or [np.zeros(COUNTERS, np.int64)])
 
 
+def shingle_counters(rows: DataFrame, words: int) -> np.ndarray:
+    """Number of documents by shingle hash modulo ``COUNTERS``: a table of fixed size over all of ``rows``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, hashes, _ in shingle_sets(batch.column(0), words):
+                total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        return total
+
+    return _summed_table(rows.select("text"), count)
+
+
+def _slots(rows: pa.Array) -> np.ndarray:
+    return (mix(rows.to_numpy().astype(np.uint64)) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of those ``rows`` (row, text) that are ``wanted`` (row).
+
+    A table of fixed size, in which the wanted rows are marked by hash, first sorts out
+    most others where they are read, so that few texts are shuffled for the join.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((np.bincount(_slots(b.column(0)), minlength=COUNTERS) for b in batches), np.zeros(COUNTERS, np.int64))
+
+    marks = rows.sparkSession.sparkContext.broadcast(_summed_table(wanted, count) > 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marks.value[_slots(batch.column(0))]))
+
+    return rows.select("row", "text").mapInArrow(run, "row long, text string").join(wanted, "row", "left_semi")
+
+
 def _prefixes(hashes: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent: int, longer: float) -> tuple[list, list]:
     """Prefix and number of shingles that must be shared at least, of each set."""
     rank = ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
@@ -156,20 +185,21 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: floa
     ship_package(docs.sparkSession)
     rows = numbered(docs, "text")
     ranks = np.log2(1 + shingle_counters(rows, words)).astype(np.float32)
-    sets = stored(profiles(rows, words, percent, ranks, longer))
-    same = sets.where("n > 0").groupBy("sum_a", "sum_b")
-    about = stored(same.agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("least").alias("least"),
-                            F.first(F.size("prefix")).alias("length")))
+    profiled = profiles(rows, words, percent, ranks, longer)
+    sets = stored(profiled.withColumn("length", F.size("prefix")).drop("prefix"))
+    about = stored(sets.where("n > 0").groupBy("sum_a", "sum_b")
+                   .agg(F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "least", "length")]))
     facts = about.select("row", F.struct("n", "least", "length").alias("facts"))
 
-    tokens = (same.agg(F.min("row").alias("row"), F.first("least").alias("least"), F.first("prefix").alias("prefix"))
+    tokens = (profiled.where("n > 0").groupBy("sum_a", "sum_b")
+              .agg(F.min("row").alias("row"), F.first("least").alias("least"), F.first("prefix").alias("prefix"))
               .select("row", "least", F.explode("prefix").alias("token")))
-    twice = tokens.groupBy("token").agg((F.min("row") < F.max("row")).alias("twice")).where("twice").select("token")
+    twice = tokens.groupBy("token").agg(F.count("*").alias("times")).where("times > 1").select("token")
     shared = stored(tokens.join(twice, "token"))
     able = shared.groupBy("row").agg((F.count("*") >= F.first("least")).alias("able")).where("able").select("row")
     shared = shared.join(able, "row").select("token", "row")
     met = stored(shared.join(shared.groupBy("token").agg(F.min("row").alias("hub")), "token"))
-    texts = stored(rows.join(met.select("row").distinct(), "row", "left_semi"))
+    texts = stored(texts_of(rows, met.select("row").distinct()))
 
     def compare(pairs: DataFrame) -> DataFrame:
         known = (pairs.join(facts.select(F.col("row").alias("a"), F.col("facts").alias("fa")), "a")
