@@ -6,8 +6,8 @@ Where the shingles of a prefix are frequent, and so promise many candidates, the
 lengthened, and correspondingly more of it must be shared before two texts are compared.
 
 Documents with the same set of shingles are joined as one. Large groups of near copies are
-not compared pair by pair: each document is first compared with the first one that shares
-a shingle, and what hangs together after that only meets other groups.
+not compared pair by pair: in a few turns, all documents that share a shingle are compared
+with one of them, and what hangs together after that only meets other groups.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from shelfwise.session import ship_package
 
 COUNTERS = 1 << 20
 COUNTER_PARTS = 16
+HUB_TURNS = 3
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -197,9 +198,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: floa
     twice = tokens.groupBy("token").agg(F.count("*").alias("times")).where("times > 1").select("token")
     shared = stored(tokens.join(twice, "token"))
     able = shared.groupBy("row").agg((F.count("*") >= F.first("least")).alias("able")).where("able").select("row")
-    shared = shared.join(able, "row").select("token", "row")
-    met = stored(shared.join(shared.groupBy("token").agg(F.min("row").alias("hub")), "token"))
-    texts = stored(texts_of(rows, met.select("row").distinct()))
+    open_rows = stored(shared.join(able, "row").select("token", "row", F.col("row").alias("component")))
+    texts = stored(texts_of(rows, open_rows.select("row").distinct()))
 
     def compare(pairs: DataFrame) -> DataFrame:
         known = (pairs.join(facts.select(F.col("row").alias("a"), F.col("facts").alias("fa")), "a")
@@ -207,15 +207,19 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: floa
         return stored(linked(known.where(_enough(F.col("shared"), "fa", "fb", percent)).select("a", "b"),
                              texts, words, percent))
 
-    stars = met.where("row <> hub").groupBy(F.col("row").alias("a"), F.col("hub").alias("b"))
-    links = compare(stars.agg(F.count("*").alias("shared")))
-    groups = stored(components(links))
-    placed = met.join(groups.withColumnRenamed("node", "row"), "row", "left").select(
-        "token", "row", F.coalesce("component", "row").alias("component"))
-    open_tokens = (placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                   .where("x < y").select("token"))
-    rest = stored(placed.join(open_tokens, "token"))
-    left, right = rest.alias("l"), rest.alias("r")
+    links = None
+    for turn in range(HUB_TURNS):
+        hub = F.min_by(F.struct("row", "component"), F.struct(F.xxhash64("row", F.lit(turn)), "row"))
+        stars = open_rows.join(open_rows.groupBy("token").agg(hub.alias("hub")), "token").where("component <> hub.component")
+        found = compare(stars.groupBy(F.col("row").alias("a"), F.col("hub.row").alias("b")).agg(F.count("*").alias("shared")))
+        links = found if links is None else links.unionByName(found)
+        groups = stored(components(links))
+        placed = (open_rows.drop("component").join(groups.withColumnRenamed("node", "row"), "row", "left")
+                  .select("token", "row", F.coalesce("component", "row").alias("component")))
+        undecided = (placed.groupBy("token").agg((F.min("component") < F.max("component")).alias("open"))
+                     .where("open").select("token"))
+        open_rows = stored(placed.join(undecided, "token"))
+    left, right = open_rows.alias("l"), open_rows.alias("r")
     across = (left.join(right, F.col("l.token") == F.col("r.token")).where("l.component < r.component")
               .groupBy(F.col("l.row").alias("a"), F.col("r.row").alias("b")).agg(F.count("*").alias("shared")))
     groups = components(links.unionByName(compare(across)))
