@@ -17,7 +17,9 @@ from shelfwise.streaming.store import list_parts, read_log, write_part
 
 
 def create_state_table(events: DataFrame, table_dir: str) -> None:
-    """Start a table from an event log (its current state becomes base part 0)."""
+    """Start a table from an event log (its current state becomes base part 0); fail if there is a table."""
+    if list_parts(events.sparkSession, table_dir):
+        raise FileExistsError(f"state table already exists: {table_dir}")
     write_part(current_shelf_state(events.select(*EVENT_COLUMNS)), table_dir, "base", 0)
 
 
@@ -29,7 +31,8 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, compact_e
     """Merge a batch of events in place; returns the part id it was written under."""
     parts = list_parts(spark, table_dir)
     part_id = (max(b for _, b in parts) + 1) if parts else 0
-    write_part(current_shelf_state(batch.select(*EVENT_COLUMNS)), table_dir, "delta", part_id)
+    while not write_part(current_shelf_state(batch.select(*EVENT_COLUMNS)), table_dir, "delta", part_id):
+        part_id += 1  # another merge took this id meanwhile
     if compact_every and part_id % compact_every == 0:
         write_part(read_state_table(spark, table_dir), table_dir, "base", part_id)
     return part_id

@@ -67,7 +67,7 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/shelfwise-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -80,7 +80,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="shelfwise-pkg-"), "shelfwise.zip")
@@ -91,4 +91,4 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(root, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
