@@ -7,7 +7,9 @@ lengthened, and correspondingly more of it must be shared before two texts are c
 
 Documents with the same set of shingles are joined as one. Large groups of near copies are
 not compared pair by pair: in a few turns, all documents that share a shingle are compared
-with one of them, and what hangs together after that only meets other groups.
+with one of them, and what hangs together after that only meets other groups. That one is
+the document whose shingles are the most common: of many edited copies, the least edited,
+which is similar to most others even where these differ too much from each other.
 """
 
 from __future__ import annotations
@@ -96,11 +98,11 @@ def texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select("row", "text").mapInArrow(run, "row long, text string").join(wanted, "row", "left_semi")
 
 
-def _prefixes(hashes: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent: int, longer: float) -> tuple[list, list]:
-    """Prefix and number of shingles that must be shared at least, of each set."""
+def _prefixes(hashes: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent: int, longer: float) -> tuple[list, list, list]:
+    """Prefix, number of shingles that must be shared at least, and mean rank, of each set."""
     rank = ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
     usual = np.median(ranks)
-    prefixes, extensions = [], []
+    prefixes, extensions, common = [], [], []
     ends = np.cumsum(sizes)
     for end, n in zip(ends, sizes):
         own, at = hashes[end - n:end], rank[end - n:end]
@@ -111,11 +113,12 @@ def _prefixes(hashes: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent:
         extension = max(1, min(required, int(longer * n * (1 + min(excess, 3)))))
         prefixes.append(own[order[:length + extension - 1]].view(np.int64))
         extensions.append(extension)
-    return prefixes, extensions
+        common.append(float(at.mean()) if n else 0.0)
+    return prefixes, extensions, common
 
 
 def profiles(rows: DataFrame, words: int, percent: int, ranks: np.ndarray, longer: float) -> DataFrame:
-    """Of each of ``rows``: row, size of its set, two checksums of the set, its prefix and the share required."""
+    """Of each of ``rows``: row, size of its set, two checksums of the set, its prefix, the share required, how common its shingles are."""
     held = rows.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,17 +127,18 @@ def profiles(rows: DataFrame, words: int, percent: int, ranks: np.ndarray, longe
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)])
                         for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
                 ends = np.cumsum(sizes)
-                prefixes, extensions = _prefixes(hashes, sizes, held.value, percent, longer)
+                prefixes, extensions, common = _prefixes(hashes, sizes, held.value, percent, longer)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]), pa.int32()),
                     pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64), pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)), pa.array(sizes, pa.int32()),
                      *[pa.array((s[ends] - s[ends - sizes]).view(np.int64)) for s in sums],
-                     lists, pa.array(extensions, pa.int32())], names=["row", "n", "sum_a", "sum_b", "prefix", "least"])
+                     lists, pa.array(extensions, pa.int32()), pa.array(common, pa.float64())],
+                    names=["row", "n", "sum_a", "sum_b", "prefix", "least", "common"])
 
     return rows.select("row", "text").mapInArrow(
-        run, "row long, n int, sum_a long, sum_b long, prefix array<long>, least int")
+        run, "row long, n int, sum_a long, sum_b long, prefix array<long>, least int, common double")
 
 
 def _enough(shared: Column, a: str, b: str, percent: int) -> Column:
@@ -189,7 +193,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: floa
     profiled = profiles(rows, words, percent, ranks, longer)
     sets = stored(profiled.withColumn("length", F.size("prefix")).drop("prefix"))
     about = stored(sets.where("n > 0").groupBy("sum_a", "sum_b")
-                   .agg(F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "least", "length")]))
+                   .agg(F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "least", "length", "common")]))
     facts = about.select("row", F.struct("n", "least", "length").alias("facts"))
 
     tokens = (profiled.where("n > 0").groupBy("sum_a", "sum_b")
@@ -198,7 +202,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: floa
     twice = tokens.groupBy("token").agg(F.count("*").alias("times")).where("times > 1").select("token")
     shared = stored(tokens.join(twice, "token"))
     able = shared.groupBy("row").agg((F.count("*") >= F.first("least")).alias("able")).where("able").select("row")
-    open_rows = stored(shared.join(able, "row").select("token", "row", F.col("row").alias("component")))
+    central = able.join(about.select("row", "common"), "row")
+    open_rows = stored(shared.join(central, "row").select("token", "row", "common", F.col("row").alias("component")))
     texts = stored(texts_of(rows, open_rows.select("row").distinct()))
 
     def compare(pairs: DataFrame) -> DataFrame:
@@ -208,14 +213,17 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: floa
                              texts, words, percent))
 
     links = None
-    for turn in range(HUB_TURNS):
-        hub = F.min_by(F.struct("row", "component"), F.struct(F.xxhash64("row", F.lit(turn)), "row"))
-        stars = open_rows.join(open_rows.groupBy("token").agg(hub.alias("hub")), "token").where("component <> hub.component")
+    for _ in range(HUB_TURNS):
+        hubs = open_rows.groupBy("token").agg(F.max_by(F.struct("row", "component"), F.struct("common", "row")).alias("hub"))
+        stars = open_rows.join(hubs, "token").where("component <> hub.component")
         found = compare(stars.groupBy(F.col("row").alias("a"), F.col("hub.row").alias("b")).agg(F.count("*").alias("shared")))
         links = found if links is None else links.unionByName(found)
         groups = stored(components(links))
+        served = hubs.select("hub.row").distinct().withColumn("served", F.lit(-1.0))
         placed = (open_rows.drop("component").join(groups.withColumnRenamed("node", "row"), "row", "left")
-                  .select("token", "row", F.coalesce("component", "row").alias("component")))
+                  .join(served, "row", "left")
+                  .select("token", "row", F.coalesce("served", "common").alias("common"),
+                          F.coalesce("component", "row").alias("component")))
         undecided = (placed.groupBy("token").agg((F.min("component") < F.max("component")).alias("open"))
                      .where("open").select("token"))
         open_rows = stored(placed.join(undecided, "token"))
