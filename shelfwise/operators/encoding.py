@@ -1,7 +1,7 @@
 """Dense id and rating encodings fitted on the training split.
 
 An index is the value's position among the sorted distinct training values. Dense
-positions come from ``rank_within`` (value-range buckets plus bucket offsets), not from
+positions come from ``rank_within`` (range partitions plus their offsets), not from
 a global ``row_number`` over one partition, and the dictionaries stay DataFrames that
 are joined, never collected.
 """

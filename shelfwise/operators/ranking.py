@@ -1,62 +1,47 @@
-"""Exact in-group ranks that stay parallel when one group holds a large share of rows.
+"""Exact in-group ranks that stay parallel when one group or one value holds a large share of rows.
 
 A plain ``Window.partitionBy(group).orderBy(x)`` sorts every row of a group in one task,
 so a single hot group (for example one shared import account) serialises the job. Here
-each group is cut into value-range buckets of the first order column. Per (group, bucket)
-counts are a small aggregate; their running sums give each bucket's offset; the rank
-inside a bucket comes from a window over (group, bucket). Ties on the first order column
-always share a bucket, so ranks equal a whole-group ``rank() - 1`` exactly, while the
-largest task holds one bucket of the hot group instead of all of it.
+rows are range-partitioned by group and all order columns together, which samples the keys
+and so cuts hot groups and long tails of equal counts into even parts. Rows with equal keys
+share a part, so a row's rank is its rank inside the part plus the sizes of its group's
+earlier parts. The parts are checkpointed, since a second range partitioning of the same
+rows may cut them elsewhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from shelfwise.session import shared_dir
 
 RANK = "_rank"
 GROUP_SIZE = "_n"
-_BUCKET = "_rk_bucket"
+_PART = "_rk_part"
 _OFFSET = "_rk_offset"
 
 
-def _numeric(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(F.col(name)).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name)).cast("double")
-    return F.col(name).cast("double")
-
-
-def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                buckets: int = 64) -> DataFrame:
-    """Add ``_rank`` (rows of the group strictly before this one in order) and ``_n``.
-
-    ``order_cols`` sort ascending; the first one must be numeric, a date or a timestamp and
-    non-null. ``buckets`` bounds how many pieces a single group is cut into.
-    """
-    x = _numeric(df, order_cols[0])
-    # One-row aggregate of the order range, joined to every row: a provably tiny
-    # broadcast that keeps the plan lazy (no driver round trip, upstream exchanges reused).
-    bounds = df.agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    width = F.when(span > 0, span / F.lit(float(buckets))).otherwise(F.lit(1.0))
-    bucket = F.least(F.floor((x - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-    staged = df.join(F.broadcast(bounds)).withColumn(_BUCKET, bucket).drop("_lo", "_hi")
-
-    counts = staged.groupBy(*group_cols, _BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
-    by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    running = by_group.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+def range_parts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` cut into even ranges of ``keys``, with the number of each row's range."""
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(*keys).withColumn(_PART, F.spark_partition_id()).checkpoint()
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
+    """Add ``_rank`` (rows of the group strictly before this one in ascending order) and ``_n``."""
+    placed = range_parts(df, [*group_cols, *order_cols])
+    counts = placed.groupBy(*group_cols, _PART).agg(F.count(F.lit(1)).alias("_cnt"))
+    by_group = Window.partitionBy(*group_cols)
+    running = by_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *group_cols, _BUCKET,
+        *group_cols, _PART,
         F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias(_OFFSET),
         F.sum("_cnt").over(by_group).alias(GROUP_SIZE),
     )
-    inner = Window.partitionBy(*group_cols, _BUCKET).orderBy(*order_cols)
+    inner = Window.partitionBy(*group_cols, _PART).orderBy(*order_cols)
     return (
-        staged.join(offsets, [*group_cols, _BUCKET])
+        placed.join(offsets, [*group_cols, _PART])
         .withColumn(RANK, (F.rank().over(inner) - 1 + F.col(_OFFSET)).cast("long"))
-        .drop(_BUCKET, _OFFSET)
+        .drop(_PART, _OFFSET)
     )

@@ -171,23 +171,31 @@ def warp_fit(spark, base_dir):
 
 
 def evaluate_warp(matrices: DataFrame, users: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
-    """Mean per-reader AUC on train, val and test, and test precision@k, as (metric, value)."""
+    """Mean per-reader AUC on train, val and test, and test precision@k, as (metric, value).
+
+    All four rows are always there; a split without readers has a null value.
+    """
     readers = users.select(F.col("user_idx").cast("long").alias("user_id"), "features")
     items = books.select(F.col("book_idx").cast("long").alias("book_id"), "features", "bias")
     coords = matrices.select(F.col("user_idx").cast("long").alias("user_id"),
                              F.col("book_idx").cast("long").alias("book_id"), "split")
-    per_user = scoring.user_auc(readers, items, coords, group_col="split")
-    rows = [per_user.groupBy("split").agg(F.avg("auc").alias("value"))
-            .select(F.concat(F.lit("auc_"), F.col("split")).alias("metric"), "value")]
+    auc = (scoring.user_auc(readers, items, coords, group_col="split").groupBy("split").agg(F.avg("auc").alias("value"))
+           .select(F.concat(F.lit("auc_"), F.col("split")).alias("metric"), "value"))
     test = coords.where(F.col("split") == "test")
     recs = scoring.top_k(readers.join(test.select("user_id").distinct(), "user_id", "left_semi"), items, k)
     truth = test.groupBy("user_id").agg(F.collect_set("book_id").alias("relevant"))
-    rows.append(scoring.ranking_metrics(recs, truth, k).agg(F.avg("precision").alias("value"))
-                .select(F.lit(f"precision_at_{k}").alias("metric"), "value"))
-    result = rows[0]
-    for part in rows[1:]:
-        result = result.unionByName(part)
-    return result.select("metric", F.col("value").cast("double"))
+    precision = (scoring.ranking_metrics(recs, truth, k).agg(F.avg("precision").alias("value"))
+                 .select(F.lit(f"precision_at_{k}").alias("metric"), "value"))
+    names = [f"auc_{split}" for split in splits.SPLITS] + [f"precision_at_{k}"]
+    wanted = matrices.sparkSession.createDataFrame([(name,) for name in names], "metric string")
+    return wanted.join(auc.unionByName(precision), "metric", "left").select("metric", F.col("value").cast("double"))
+
+
+def evaluate_warp_outputs(spark: SparkSession, train_path: str, val_path: str, test_path: str, **params) -> DataFrame:
+    """Fit WARP on a written split and evaluate it: (metric, value)."""
+    paths = zip(splits.SPLITS, (train_path, val_path, test_path))
+    train, val, test = [read_split(spark, path).withColumn("split", F.lit(name)) for name, path in paths]
+    return evaluate_warp(*fit_warp_on_split(train.unionByName(val).unionByName(test), **params))
 
 
 def warp_evaluate(spark, base_dir):

@@ -45,8 +45,8 @@ def ensure_runtime_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is unset (a
-    local session, as in tests) does this create a private folder and register it.
+    Uses ``spark.checkpoint.dir`` when the cluster names one. Only for a local session that
+    leaves it unset, as in tests, does this create a private folder and register it.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             # getCheckpointDir returns <root>/<application uuid>; reuse its parent.
             root = current.rsplit("/", 1)[0]
+        elif not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         else:
             root = tempfile.mkdtemp(prefix="shelfwise-ckpt-")
     if sc.getCheckpointDir() is None:

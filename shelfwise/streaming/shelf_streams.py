@@ -163,22 +163,20 @@ def activity_batch(batch: DataFrame, batch_id: int, out_dir: str, delay_days: in
     write_part(new_state, state_dir, "part", batch_id)
 
 
-def finish_activity(spark: SparkSession, out_dir: str) -> DataFrame:
-    """End of input closes every remaining day; return all emitted day counts."""
-    state_parts = [b for k, b in list_parts(spark, f"{out_dir}/state") if k == "part"]
-    closed = None
-    if state_parts:
-        closed = spark.read.schema(STATE_SCHEMA).parquet(
-            part_path(f"{out_dir}/state", "part", max(state_parts))).first()["closed_day"]
-    final_id = (max(state_parts) + 1) if state_parts else 0
-    rest = read_parts(spark, f"{out_dir}/partial", ACTIVITY_SCHEMA)
+def read_activity(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Day counts as of the end of the input so far: emitted days plus those still open.
+
+    Open days are summed when read and never written as final, so a later run that finds
+    more files goes on counting them.
+    """
+    states = [b for _, b in list_parts(spark, f"{out_dir}/state")]
+    closed = _read_state(spark, f"{out_dir}/state", max(states) + 1)["closed_day"] if states else None
+    still_open = read_parts(spark, f"{out_dir}/partial", ACTIVITY_SCHEMA)
     if closed is not None:
-        rest = rest.where(F.unix_date("day") >= closed)
-    rest = rest.groupBy("book_id", "day").agg(*[F.sum(c).cast("long").alias(c)
-                                                 for c in ("n_events", "n_read", "n_rated")])
-    write_part(rest, f"{out_dir}/final", "part", final_id)
-    emitted = read_parts(spark, f"{out_dir}/emitted", ACTIVITY_SCHEMA)
-    return emitted.unionByName(read_parts(spark, f"{out_dir}/final", ACTIVITY_SCHEMA))
+        still_open = still_open.where(F.unix_date("day") >= closed)
+    still_open = still_open.groupBy("book_id", "day").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("n_events", "n_read", "n_rated")])
+    return read_parts(spark, f"{out_dir}/emitted", ACTIVITY_SCHEMA).unionByName(still_open)
 
 
 def run_book_activity(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -191,7 +189,7 @@ def run_book_activity(spark: SparkSession, source_dir: str, out_dir: str, checkp
     late = read_parts(spark, f"{out_dir}/late", late_schema)
     if max_batches is not None:
         return read_parts(spark, f"{out_dir}/emitted", ACTIVITY_SCHEMA), late
-    return finish_activity(spark, out_dir), late
+    return read_activity(spark, out_dir), late
 
 
 # ---------------------------------------------------------------- readers becoming active

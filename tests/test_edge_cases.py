@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import encoding, scoring, splits
-from shelfwise.operators.ranking import GROUP_SIZE, RANK, rank_within
+from shelfwise.operators.ranking import GROUP_SIZE, RANK, range_parts, rank_within
 from shelfwise.operators.shelf_state import current_shelf_state, upsert_shelf_state
 from shelfwise.sources import csv_lines, factor_lines
 from shelfwise.sources.tables import SHELF_EVENTS
@@ -95,7 +95,7 @@ def test_holdout_sizes_and_threshold(spark):
 def test_rank_within_matches_window_with_hot_group(spark):
     rows = [(0, i % 997, i) for i in range(3000)] + [(g, (g * 7 + i) % 13, i) for g in range(1, 40) for i in range(g)]
     df = spark.createDataFrame(rows, "g long, x long, id long")
-    ranked = rank_within(df, ["g"], ["x"], buckets=16)
+    ranked = rank_within(df, ["g"], ["x"])
     window = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy("x")) - 1) \
         .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("g")))
     got = sorted((r["id"], r["g"], r[RANK], r[GROUP_SIZE]) for r in ranked.collect())
@@ -103,6 +103,20 @@ def test_rank_within_matches_window_with_hot_group(spark):
     assert got == want
 
 
+def test_rank_parts_stay_even_with_an_outlier_and_equal_counts(spark):
+    ids = spark.range(4000).select(F.when(F.col("id") == 7, 4 * 10**12).otherwise(F.col("id")).alias("id"),
+                                   F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id")).alias("count"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for keys in (["id"], ["count", "id"]):
+            sizes = [r["count"] for r in range_parts(ids, keys).groupBy("_rk_part").count().collect()]
+            assert len(sizes) > 1 and max(sizes) < 3 * 4000 / len(sizes)
+            ranks = [r[RANK] for r in rank_within(ids, [], keys).orderBy(*keys).collect()]
+            assert ranks == list(range(4000))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_encodings_use_numeric_order_and_reject_unseen(spark):
     rows = [(100, 1, 1, "train"), (9, 2, 3, "train"), (20, 3, 5, "train"), (9, 3, 4, "val")]
     df = spark.createDataFrame(rows, "user_id long, book_id long, rating int, split string")

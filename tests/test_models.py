@@ -9,7 +9,7 @@ from shelfwise.models.als import als_fit
 from shelfwise.models.tsne import tsne
 from shelfwise.operators import neighbors, scoring, splits
 from shelfwise.plans import ingest
-from shelfwise.plans.models import evaluate_warp, fit_warp_on_split
+from shelfwise.plans.models import evaluate_warp, evaluate_warp_outputs, fit_warp_on_split
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,29 @@ def test_warp_learns_planted_tastes_and_reproduces(spark, planted_split):
     assert sorted(map(tuple, again_b.collect())) == sorted(map(tuple, same_b.collect()))
 
 
+def test_warp_ranks_unseen_books_of_clear_tastes(spark):
+    clear = splits.labelled_split(planted_events(spark, off_taste=0.02), fraction=1.0).checkpoint(eager=True)
+    value = {r["metric"]: r["value"] for r in evaluate_warp(*fit_warp_on_split(clear)).collect()}
+    assert value["auc_val"] > 0.7
+
+
+def test_warp_does_not_depend_on_the_layout(spark, planted_split):
+    layouts = []
+    for rows_per_chunk in (500, 100_000):
+        _, _, books = fit_warp_on_split(planted_split, epochs=2, rows_per_chunk=rows_per_chunk)
+        layouts.append(np.array([[*r["features"], r["bias"]] for r in books.orderBy("book_idx").collect()]))
+    assert np.allclose(*layouts, atol=1e-4)
+
+
+def test_warp_evaluates_written_splits_without_test_readers(spark, planted_split, scratch):
+    for split, rows in {"train": "split = 'train'", "val": "split = 'val'", "test": "false"}.items():
+        planted_split.where(rows).select("user_id", "book_id", "rating").write.parquet(f"{scratch}/{split}")
+    got = evaluate_warp_outputs(spark, *[f"{scratch}/{s}" for s in ("train", "val", "test")], epochs=1)
+    value = {r["metric"]: r["value"] for r in got.collect()}
+    assert set(value) == {"auc_train", "auc_val", "auc_test", "precision_at_10"}
+    assert value["auc_val"] is not None and value["auc_test"] is None
+
+
 def test_tsne_keeps_planted_clusters_apart(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(4, 20)) * 4.0

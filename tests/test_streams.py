@@ -1,6 +1,7 @@
 """Streaming jobs: final tables equal the batch definitions, also across a stop and restart."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,17 @@ def test_activity_stream_splits_rows_into_counted_and_late(spark, sf001, scratch
     assert counted + late_with_book == with_book
     assert counts.groupBy("book_id", "day").count().where("count > 1").count() == 0
     assert late.where("lag < 0").count() == 0
+
+
+def test_activity_stream_goes_on_after_the_end_of_input(spark, sf001, scratch):
+    source = _event_files(spark, sf001, f"{scratch}/events")
+    names = sorted(n for n in os.listdir(source) if n.startswith("part-"))
+    growing = f"{scratch}/growing"
+    os.mkdir(growing)
+    for some in (names[:3], names[3:]):
+        for name in some:
+            shutil.copy2(f"{source}/{name}", growing)
+        counts, late = shelf_streams.run_book_activity(spark, growing, f"{scratch}/out", f"{scratch}/ckpt")
+    whole, whole_late = shelf_streams.run_book_activity(spark, source, f"{scratch}/whole", f"{scratch}/ckpt-whole")
+    assert _same(counts, whole)
+    assert _same(late, whole_late)
