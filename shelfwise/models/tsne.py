@@ -31,9 +31,9 @@ from shelfwise.session import ship_package, shared_dir
 STATE_SCHEMA = "id long, y0 double, y1 double, v0 double, v1 double, g0 double, g1 double"
 
 
-def default_perplexity(n: int, cap: float = 50.0) -> float:
-    """int(sqrt(n)), capped so the neighbour graph does not grow as n^1.5."""
-    return float(min(int(math.sqrt(n)), cap))
+def default_perplexity(n: int) -> float:
+    """int(sqrt(n)); pass a smaller one where a neighbour graph of about 3 * n^1.5 edges is too large."""
+    return float(math.isqrt(n))
 
 
 def _calibrate(perplexity: float):

@@ -172,6 +172,8 @@ def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None
     u_blocks = users.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(user_block_rows)).cast("int").alias("_nub"))
     i_blocks = items.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(item_block_rows)).cast("int").alias("_nib"))
     sizes = u_blocks.join(i_blocks, "_g")
+    if group_col is None:
+        sizes = F.broadcast(sizes)  # a single row
     user_rows = (users.join(sizes, "_g")
                  .select("_g", "user_id", "features", F.lit(None).cast("long").alias("book_id"), F.lit(0).alias("kind"),
                          F.pmod(F.xxhash64("user_id"), F.col("_nub")).cast("int").alias("ub"),
@@ -223,12 +225,14 @@ def _auc_kernel(user_side: pd.DataFrame, item_side: pd.DataFrame) -> pd.DataFram
     keep = ~np.isnan(rows)
     rows = rows[keep].astype(np.int64)
     pos_scores = positives["score"].to_numpy(dtype=np.float64)[keep]
-    # Rows of the sorted score matrix, gathered per positive: counts below and tied.
-    lines = scores[rows]
-    lo = np.array([np.searchsorted(line, v, side="left") for line, v in zip(lines, pos_scores)], dtype=np.float64)
-    hi = np.array([np.searchsorted(line, v, side="right") for line, v in zip(lines, pos_scores)], dtype=np.float64)
+    # Each reader's sorted scores are searched once for all of the reader's positives.
+    below = np.zeros(len(rows))
+    order = np.argsort(rows, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(rows[order])) + 1) if len(rows) else []:
+        line, wanted = scores[rows[own[0]]], pos_scores[own]
+        below[own] = (np.searchsorted(line, wanted, side="left") + np.searchsorted(line, wanted, side="right")) / 2
     out = pd.DataFrame({"user_id": positives["user_id"].to_numpy()[keep], "grp": positives["grp"].to_numpy()[keep],
-                        "below": lo + 0.5 * (hi - lo)})
+                        "below": below})
     return out.groupby(["user_id", "grp"], as_index=False)["below"].sum()
 
 
