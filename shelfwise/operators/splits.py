@@ -104,6 +104,23 @@ def labelled_split(events: DataFrame, fraction: float = 0.1, seed: int = 1, thre
     state = current_shelf_state(raw)
     extra = [c for c in order_cols if c not in ("user_id", "book_id", "rating")]
     engaged = state.where(is_engaged()).select("user_id", "book_id", "rating", *extra)
+    return _labelled(engaged, seed, threshold, weights, order_cols, cut)
+
+
+def labelled_shelf_rows(rows: DataFrame, fraction: float = 0.1, seed: int = 1, threshold: int = 10,
+                        weights=DEFAULT_WEIGHTS, cut: float = 0.5) -> DataFrame:
+    """``labelled_split`` of shelf rows without timestamps, such as a cleaned CSV export.
+
+    ``rows`` (user_id, book_id, is_read, rating, is_reviewed) are taken as current states, so
+    repeated pairs stay separate rows. Rows without a reader or a book are left out.
+    """
+    known = sample_users(rows, fraction, seed).where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+    engaged = known.where(is_engaged()).select("user_id", "book_id", "rating")
+    return _labelled(engaged, seed, threshold, weights, ("book_id",), cut)
+
+
+def _labelled(engaged: DataFrame, seed: int, threshold: int, weights, order_cols, cut: float) -> DataFrame:
+    """Active readers' engaged rows with their split."""
     ranked = rank_within(engaged, ["user_id"], list(order_cols))
     active = ranked.where(F.col(GROUP_SIZE) > threshold).withColumn("cohort", cohort_expr(seed, weights))
     pct = F.when(F.col(GROUP_SIZE) <= 1, F.lit(0.0)).otherwise(

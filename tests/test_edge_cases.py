@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from planted import planted_events
 from shelfwise.operators import encoding, scoring, splits
 from shelfwise.operators.ranking import GROUP_SIZE, RANK, range_parts, rank_within
 from shelfwise.operators.shelf_state import current_shelf_state, upsert_shelf_state
@@ -43,6 +44,26 @@ def test_factor_lines_parse_and_reasons(spark):
     assert reasons == ["bad_dim", "bad_id", "bad_value", "empty", "malformed"]
 
 
+def test_factor_lines_with_strings_and_nested_arrays(spark):
+    half = ["0.5"] * 19
+    cases = {'["a,[b", [' + ", ".join(half + ["1"]) + "]]": "bad_id",
+             "[1, [" + ", ".join(half + ["[1, 2]"]) + "]]": "bad_value",
+             "[1, [" + ", ".join(half + ['"x, y"']) + "]]": "bad_value",
+             "[1, [0.5], [0.5]]": "malformed"}
+    df = spark.createDataFrame([("r", line) for line in cases], "run_id string, line string")
+    assert {r["line"]: r["reason"] for r in factor_lines.factor_line_quarantine(df).collect()} == cases
+
+
+def test_shelf_rows_without_timestamps_split_like_events(spark):
+    events = planted_events(spark)
+    lines = events.select(F.lit("f.csv").alias("file_name"), (F.monotonically_increasing_id() + 2).alias("line_no"),
+                          F.concat_ws(",", "user_id", "book_id", "is_read", "rating", "is_reviewed").alias("line"))
+    rows = csv_lines.parse_shelf_csv_lines(lines)
+    got, expected = splits.labelled_shelf_rows(rows, fraction=0.3), splits.labelled_split(events, fraction=0.3)
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_factor_line_round_trip(spark):
     df = spark.createDataFrame([(7, [0.5, -1.0, 1e-5]), (9, [0.25, 2.0, 3.125])], "book_id long, features array<double>")
     lines = df.select(F.lit("r").alias("run_id"), factor_lines.factor_line(F.col("book_id"), F.col("features")).alias("line"))
