@@ -199,9 +199,11 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: floa
     tokens = (profiled.where("n > 0").groupBy("sum_a", "sum_b")
               .agg(F.min("row").alias("row"), F.first("least").alias("least"), F.first("prefix").alias("prefix"))
               .select("row", "least", F.explode("prefix").alias("token")))
-    twice = tokens.groupBy("token").agg(F.count("*").alias("times")).where("times > 1").select("token")
-    shared = stored(tokens.join(twice, "token"))
-    able = shared.groupBy("row").agg((F.count("*") >= F.first("least")).alias("able")).where("able").select("row")
+    # A pair needs the smaller "least" of its two sets, so a set is left out only if it misses the smallest among all it meets.
+    twice = (tokens.groupBy("token").agg(F.count("*").alias("times"), F.min("least").alias("lowest"))
+             .where("times > 1").select("token", "lowest"))
+    shared = stored(tokens.drop("least").join(twice, "token"))
+    able = shared.groupBy("row").agg((F.count("*") >= F.min("lowest")).alias("able")).where("able").select("row")
     central = able.join(about.select("row", "common"), "row")
     open_rows = stored(shared.join(central, "row").select("token", "row", "common", F.col("row").alias("component")))
     texts = stored(texts_of(rows, open_rows.select("row").distinct()))

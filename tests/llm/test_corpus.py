@@ -80,6 +80,15 @@ def test_near_groups(docs, rows):
     assert collections.Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected
 
 
+def test_near_groups_link_a_much_copied_text_to_a_longer_version(spark, scratch):
+    copied = " ".join(f"w{k}" for k in range(104))
+    longer = copied + " " + " ".join(f"x{k}" for k in range(22))
+    texts = [copied] * 7 + [longer]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/d")
+    got = near_dedup.near_groups(spark.read.parquet(f"{scratch}/d")).collect()
+    assert [r.component_id for r in got] == [0] * 8
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 300), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components.components(edges).collect()}
