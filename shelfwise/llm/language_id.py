@@ -19,6 +19,9 @@ from shelfwise.session import ship_package
 
 UNKNOWN = "und"
 PIECE_BYTES = 4096
+# With one of four languages left out of the dictionaries, 4 to 12 % of its texts had a larger margin; of texts
+# from 200 characters on in a learned language, nearly 99 % or more had.
+NARROW = 0.02
 RESULT = "lang_pred string, score double, margin double, accepted boolean"
 
 
@@ -67,12 +70,13 @@ def classify(texts: list[str | None], compressors: list[tuple[str, object]], nar
     return found
 
 
-def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow: float = 0.0005,
+def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow: float = NARROW,
                       level: int = 6) -> DataFrame:
     """``docs`` with lang_pred, score, margin and accepted for its column ``text``.
 
     The language whose dictionary gives the smallest size wins; ``margin`` is how much
-    larger the second smallest is, as a share. Texts below ``narrow`` are not accepted.
+    larger the second smallest is, as a share. Texts below ``narrow`` are not accepted: they
+    are likely in a language without a dictionary, which no dictionary suits much better.
     Null texts, texts without a letter, and all texts if there are no dictionaries get
     ``und``, score 0, and are not accepted. Ties go to the first language in code-point order.
     """

@@ -137,6 +137,18 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_language(asked, {}).collect()} == {"und"}
 
 
+def test_texts_in_a_language_not_learned_are_not_accepted(spark):
+    rng = random.Random(8)
+    speak = lambda sounds, n: " ".join("".join(rng.choice(sounds) for _ in range(3)) for _ in range(n))
+    sounds = {"xx": ("ka", "lo", "mir", "dun"), "yy": ("ses", "tri", "vo", "pel")}
+    known = spark.createDataFrame([(speak(s, 40), lang) for lang, s in sounds.items() for _ in range(80)], "text string, lang string")
+    texts = [(speak(s, n), True) for s in sounds.values() for n in (6, 40, 400) for _ in range(10)]
+    texts += [(speak(("gub", "hy", "wac", "fiz", "jo", "qen", "ka", "tri"), 400), False) for _ in range(20)]
+    asked = spark.createDataFrame(texts, "text string, learned boolean")
+    got = language_id.identify_language(asked, language_id.learn_dictionaries(known)).collect()
+    assert all(r.accepted == r.learned for r in got)
+
+
 def test_longest_match_counts():
     rng = random.Random(3)
     for _ in range(200):
