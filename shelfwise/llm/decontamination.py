@@ -3,12 +3,13 @@
 A template is a text with its numbers, names and units replaced by typed placeholders, so
 that a question still matches after someone changed its figures or names. Runs of template
 words of the benchmark are looked up in every document. For the runs found, the replaced
-words are compared: one value of the question must always have become the same value in
-the document. A document holds a question if consistent runs cover most of the question.
+words are compared: within one occurrence, a value of the question must always have become
+the same value. A document holds a question if consistent runs cover most of its words.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,7 +60,7 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _windows(texts: pa.Array, known: np.ndarray | None) -> Iterator[tuple]:
-    """(row, position, window hash, slot types, slot values) of the template windows, or of those in ``known``."""
+    """(row, position, length, window hash, slot values) of the template windows, or of those in ``known``."""
     for first, data, offsets in slices(texts):
         words, rows, values, kinds = template(data, offsets)
         if not len(words):
@@ -79,40 +80,78 @@ def _windows(texts: pa.Array, known: np.ndarray | None) -> Iterator[tuple]:
             at = begin[in_row[w]] + position[w]
             span = slice(at, min(at + WINDOW_WORDS, begin[in_row[w]] + counts[in_row[w]]))
             slots = np.flatnonzero(kinds[span])
-            yield (first + int(in_row[w]), int(position[w]), int(hashes[w].astype(np.int64)),
+            yield (first + int(in_row[w]), int(position[w]), span.stop - span.start, int(hashes[w].astype(np.int64)),
                    values[span][slots].astype(np.int64).tolist())
 
 
 def template_windows(texts: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
-    """Template windows of ``texts`` (key, text): key, at, window, slots; only those in the sorted ``known`` if given."""
+    """Template windows of ``texts`` (key, text): key, at, length, window, slots; only those in the sorted ``known`` if given."""
     ship_package(texts.sparkSession)
     held = texts.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(_windows(batch.column(1), held.value))
-            rows, at, windows, slots = zip(*found) if found else ((), (), (), ())
+            rows, at, sizes, windows, slots = zip(*found) if found else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()),
-                 pa.array(windows, pa.int64()), pa.array(slots, pa.list_(pa.int64()))], names=[key, "at", "window", "slots"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()), pa.array(sizes, pa.int32()),
+                 pa.array(windows, pa.int64()), pa.array(slots, pa.list_(pa.int64()))],
+                names=[key, "at", "length", "window", "slots"])
 
     kind = texts.schema[key].dataType.simpleString()
-    return texts.select(key, "text").mapInArrow(run, f"{key} {kind}, at int, window long, slots array<long>")
+    return texts.select(key, "text").mapInArrow(run, f"{key} {kind}, at int, length int, window long, slots array<long>")
+
+
+def _consistent(hits: list[dict], length: int) -> tuple[int, int, bool]:
+    """Words covered by the ``hits`` whose values agree, number of their windows, and whether no value differs."""
+    votes = defaultdict(Counter)
+    for hit in hits:
+        for asked, found in zip(hit["asked"], hit["slots"]):
+            votes[asked][found] += 1
+    usual = {asked: max(found, key=lambda v: (found[v], v == asked, v)) for asked, found in votes.items()}
+    good = [h for h in hits if all(usual[a] == v for a, v in zip(h["asked"], h["slots"]))]
+    begins = {h["asked_at"] for h in good}
+    return len({b + k for b in begins for k in range(length)}), len(begins), all(h["asked"] == h["slots"] for h in good)
+
+
+def best_occurrence(hits: list[dict], words: int) -> tuple[int, int, bool]:
+    """The best result of ``_consistent`` for an item of ``words`` words over its occurrences in a document.
+
+    Windows of one occurrence lie at the same distance from their places in the item, or
+    at somewhat larger ones after inserted words. All hits together are tried as well, for
+    items whose parts stand far from each other.
+    """
+    length = min(words, WINDOW_WORDS)
+    at = defaultdict(list)
+    for hit in hits:
+        at[hit["at"] - hit["asked_at"]].append(hit)
+    offsets = sorted(at)
+    best, last = _consistent(hits, length), 0
+    for k, offset in enumerate(offsets):
+        if best[0] == words and best[2]:
+            break
+        while last < len(offsets) and offsets[last] <= offset + words // 2:
+            last += 1
+        best = max(best, _consistent(at[offset], length))
+        if last > k + 1:
+            best = max(best, _consistent([h for o in offsets[k:last] for h in at[o]], length))
+    return best
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
     """Benchmark items that rows of ``docs`` (doc_id, text) hold, perhaps with other figures, names or units.
 
     ``benchmark`` has item_id and text. A row for each pair found: ``row`` and ``doc_id`` of
-    the document, ``item_id``, ``windows`` (of the item), ``matched`` (those found with
-    consistent values) and ``changed`` (whether values differ). A pair is returned if
-    matched is at least ``coverage`` times windows. Items of fewer than ``WINDOW_WORDS``
-    words are one window. Null and empty texts match nothing. The benchmark's windows are
-    looked up in blocks of ``BLOCK_WINDOWS``, the most that is ever broadcast.
+    the document, ``item_id``, ``windows`` and ``words`` of the item, ``matched`` and
+    ``covered`` (those found with consistent values in the best occurrence) and ``changed``
+    (whether values differ there). A pair is returned if covered is at least ``coverage``
+    times words. Items of fewer than ``WINDOW_WORDS`` words are one window. Null and empty
+    texts match nothing. The benchmark's windows are looked up in blocks of
+    ``BLOCK_WINDOWS``, the most that is ever broadcast.
     """
     items = benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", "text")
     asked = stored(template_windows(items, "item"))
-    sizes = asked.groupBy("item").agg(F.countDistinct("at").alias("windows"))
+    sizes = asked.groupBy("item").agg(F.countDistinct("at").alias("windows"), F.max(F.col("at") + F.col("length")).alias("words"))
     blocks = -(-asked.count() // BLOCK_WINDOWS)
     rows = numbered(docs, "text")
     found = None
@@ -123,20 +162,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -
         found = part if found is None else found.unionByName(part) if part is not None else found
     if found is None:
         found = template_windows(rows.limit(0), "row")
-    hits = found.join(asked.select("item", "window", F.col("at").alias("asked_at"), F.col("slots").alias("asked")), "window")
-    values = (hits.select("row", "item", "at", "asked_at", F.explode_outer(F.arrays_zip("asked", "slots")).alias("slot"))
-              .select("row", "item", "at", "asked_at", "slot.asked", "slot.slots"))
-    chosen = (values.where("asked is not null").groupBy("row", "item", "asked", "slots").count()
-              .groupBy("row", "item", "asked").agg(F.max_by("slots", F.struct("count", "slots")).alias("usual")))
-    checked = (values.join(chosen, ["row", "item", "asked"], "left")
-               .groupBy("row", "item", "asked_at", "at")
-               .agg(F.coalesce(F.bool_and(F.col("slots") == F.col("usual")), F.lit(True)).alias("consistent"),
-                    F.coalesce(F.bool_or(F.col("slots") != F.col("asked")), F.lit(False)).alias("changed")))
-    pairs = (checked.where("consistent").groupBy("row", "item")
-             .agg(F.countDistinct("asked_at").alias("matched"), F.bool_or("changed").alias("changed"))
-             .join(sizes, "item").where(F.col("matched") >= coverage * F.col("windows")))
+    hits = (found.drop("length")
+            .join(asked.select("item", "window", F.col("at").alias("asked_at"), F.col("slots").alias("asked")), "window"))
+    likely = (hits.groupBy("row", "item").agg(F.collect_list(F.struct("at", "asked_at", "slots", "asked")).alias("hits"))
+              .join(sizes, "item")
+              .where(F.size(F.array_distinct("hits.asked_at")) * WINDOW_WORDS >= coverage * F.col("words")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = [best_occurrence(h.as_py(), w.as_py()) for h, w in zip(batch.column("hits"), batch.column("words"))]
+            covered, matched, same = zip(*best) if best else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in ("row", "item", "windows", "words")], pa.array(matched, pa.int64()),
+                 pa.array(covered, pa.int64()), pa.array([not s for s in same], pa.bool_())],
+                names=["row", "item", "windows", "words", "matched", "covered", "changed"])
+
+    pairs = (likely.select("row", "item", "windows", "words", "hits")
+             .mapInArrow(run, "row long, item long, windows long, words int, matched long, covered long, changed boolean")
+             .where(F.col("covered") >= coverage * F.col("words")))
     return (pairs.join(items.select("item", "item_id"), "item").join(numbered(docs, "doc_id"), "row")
-            .select("row", "doc_id", "item_id", "windows", "matched", "changed"))
+            .select("row", "doc_id", "item_id", "windows", "matched", "words", "covered", "changed"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -182,6 +182,19 @@ def test_contaminated_finds_changed_figures(spark, scratch):
     assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(0, 7, False), (1, 7, True)}
 
 
+def leaks(spark, scratch, texts, items):
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/d")
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{scratch}/b")
+    found = decontamination.contaminated(*[spark.read.parquet(f"{scratch}/{t}") for t in "db"])
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_contaminated_finds_each_of_several_versions(spark, scratch):
+    version = "a shop sells {} red pens and {} blue pens for {} coins each and gives {} coins back to every buyer".format
+    sheet = " ".join(version(*(10 * k + j for j in order)) for k, order in enumerate([(1, 2, 3, 4), (4, 1, 2, 3), (3, 4, 1, 2)], 1))
+    assert leaks(spark, scratch, [sheet], [version(5, 6, 7, 8)]) == {(0, 0)}
+
+
 def test_mix_sources(docs, rows):
     got = mixing.mix_sources(docs).collect()
     sizes = [len(WORD.findall(r[1] or "")) for r in rows]
