@@ -30,7 +30,7 @@ BLOCK_WINDOWS = 1 << 20
 
 
 def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template word, row, value and kind (0: ordinary) of every word of a slice.
+    """Row, value and kind (0: ordinary) of every word of a slice, and whether it may be a name that begins a sentence.
 
     Numbers are words with a digit. Names begin with an A-Z letter, go on in lower case and
     follow a word that ends no sentence. Units follow a number. Case and closing
@@ -38,7 +38,7 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     """
     starts, ends, rows = word_spans(data, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), rows, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return rows, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
     last = data[ends - 1]
     closing = np.isin(last, np.frombuffer(b".,;:!?", np.uint8)) & (ends - starts > 1)
     lower = LOWER[data]
@@ -51,37 +51,44 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     sentence = np.concatenate([[True], np.isin(last[:-1], np.frombuffer(b".!?:|", np.uint8))]) | ~follows
     line_breaks = tally((data == 10) | (data == 13))
     sentence[1:] |= line_breaks[starts[1:]] > line_breaks[ends[:-1]]
-    name = ~number & ~sentence & (data[starts] >= 65) & (data[starts] <= 90) & (capitals == 1) & (ends - starts > 2)
+    capital = ~number & (data[starts] >= 65) & (data[starts] <= 90) & (capitals == 1) & (ends - starts > 2)
     joined = np.frombuffer("".join(UNITS).encode(), np.uint8)
     at = np.concatenate([[0], np.cumsum([len(u) for u in UNITS])])
     unit = np.isin(values, Spans(joined).hash(at[:-1], at[1:])) & follows & np.concatenate([[False], number[:-1]])
-    kinds = np.select([number, name, unit], [NUMBER, NAME, UNIT], np.uint64(0))
-    return np.where(kinds > 0, kinds, values), rows, values, kinds
+    kinds = np.select([number, capital & ~sentence, unit], [NUMBER, NAME, UNIT], np.uint64(0))
+    return rows, values, kinds, capital & (kinds == 0)
 
 
 def _windows(texts: pa.Array, known: np.ndarray | None) -> Iterator[tuple]:
-    """(row, position, length, window hash, slot values) of the template windows, or of those in ``known``."""
+    """(row, position, length, window hash, slot values) of the template windows, or of those in ``known``.
+
+    Whether a capital at the start of a sentence is a name cannot be seen, so windows with
+    such words come twice: with these as ordinary words and as names.
+    """
     for first, data, offsets in slices(texts):
-        words, rows, values, kinds = template(data, offsets)
-        if not len(words):
+        rows, values, kinds, opening = template(data, offsets)
+        if not len(rows):
             continue
         n_rows = len(offsets) - 1
-        hashes, in_row = shingles(words, rows, n_rows, WINDOW_WORDS)
         counts = np.bincount(rows, minlength=n_rows)
-        begin = np.concatenate([[0], np.cumsum(counts)])[:-1]
-        windows = np.bincount(in_row, minlength=n_rows)
-        position = np.arange(len(hashes)) - np.concatenate([[0], np.cumsum(windows)])[:-1][in_row]
-        if known is None:
-            chosen = np.arange(len(hashes))
-        else:
-            near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            chosen = np.flatnonzero(known[near] == hashes)
-        for w in chosen:
-            at = begin[in_row[w]] + position[w]
-            span = slice(at, min(at + WINDOW_WORDS, begin[in_row[w]] + counts[in_row[w]]))
-            slots = np.flatnonzero(kinds[span])
-            yield (first + int(in_row[w]), int(position[w]), span.stop - span.start, int(hashes[w].astype(np.int64)),
-                   values[span][slots].astype(np.int64).tolist())
+        begin = np.concatenate([[0], np.cumsum(counts)])
+        openings = np.concatenate([[0], np.cumsum(opening)])
+        for named in (False, True):
+            typed = np.where(opening, NAME, kinds) if named else kinds
+            hashes, in_row = shingles(np.where(typed > 0, typed, values), rows, n_rows, WINDOW_WORDS)
+            windows = np.bincount(in_row, minlength=n_rows)
+            position = np.arange(len(hashes)) - np.concatenate([[0], np.cumsum(windows)])[:-1][in_row]
+            at = begin[in_row] + position
+            end = np.minimum(at + WINDOW_WORDS, begin[in_row + 1])
+            chosen = openings[end] > openings[at] if named else np.ones(len(at), bool)
+            if known is not None:
+                near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                chosen &= known[near] == hashes
+            for w in np.flatnonzero(chosen):
+                span = slice(at[w], end[w])
+                slots = np.flatnonzero(typed[span])
+                yield (first + int(in_row[w]), int(position[w]), int(end[w] - at[w]), int(hashes[w].astype(np.int64)),
+                       values[span][slots].astype(np.int64).tolist())
 
 
 def template_windows(texts: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:

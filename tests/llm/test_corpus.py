@@ -195,6 +195,13 @@ def test_contaminated_finds_each_of_several_versions(spark, scratch):
     assert leaks(spark, scratch, [sheet], [version(5, 6, 7, 8)]) == {(0, 0)}
 
 
+def test_contaminated_finds_changed_names_and_words(spark, scratch):
+    asked = "Anna has 12 apples. Anna gives 5 to Tom. How many apples does Anna have left?"
+    longer = "a farmer drives two carts of hay to the market and sells one of them before noon to an old friend"
+    texts = [asked.replace("Anna", "Maria"), longer.replace("market", "village")]
+    assert leaks(spark, scratch, texts, [asked, longer]) == {(0, 0), (1, 1)}
+
+
 def test_mix_sources(docs, rows):
     got = mixing.mix_sources(docs).collect()
     sizes = [len(WORD.findall(r[1] or "")) for r in rows]
