@@ -59,11 +59,15 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows, values, kinds, capital & (kinds == 0)
 
 
-def _windows(texts: pa.Array, known: np.ndarray | None) -> Iterator[tuple]:
+def _windows(texts: pa.Array, known: np.ndarray | None, lengths: list[int]) -> Iterator[tuple]:
     """(row, position, length, window hash, slot values) of the template windows, or of those in ``known``.
 
     Whether a capital at the start of a sentence is a name cannot be seen, so windows with
     such words come twice: with these as ordinary words and as names.
+
+    Without ``known``, a text of fewer than ``WINDOW_WORDS`` words is one window of them all;
+    with it, every text has windows of all ``lengths``. Such short windows say little, so
+    words that begin a sentence stay ordinary there, and one of placeholders alone counts by its values.
     """
     for first, data, offsets in slices(texts):
         rows, values, kinds, opening = template(data, offsets)
@@ -73,14 +77,20 @@ def _windows(texts: pa.Array, known: np.ndarray | None) -> Iterator[tuple]:
         counts = np.bincount(rows, minlength=n_rows)
         begin = np.concatenate([[0], np.cumsum(counts)])
         openings = np.concatenate([[0], np.cumsum(opening)])
-        for named in (False, True):
+        for length, named in [(WINDOW_WORDS, True), *((n, False) for n in lengths)]:
             typed = np.where(opening, NAME, kinds) if named else kinds
-            hashes, in_row = shingles(np.where(typed > 0, typed, values), rows, n_rows, WINDOW_WORDS)
+            hashes, in_row = shingles(np.where(typed > 0, typed, values), rows, n_rows, length)
             windows = np.bincount(in_row, minlength=n_rows)
             position = np.arange(len(hashes)) - np.concatenate([[0], np.cumsum(windows)])[:-1][in_row]
             at = begin[in_row] + position
-            end = np.minimum(at + WINDOW_WORDS, begin[in_row + 1])
-            chosen = openings[end] > openings[at] if named else np.ones(len(at), bool)
+            end = np.minimum(at + length, begin[in_row + 1])
+            own = counts[in_row]
+            chosen = own == length if known is None and length < WINDOW_WORDS else own >= length
+            if named:
+                chosen &= openings[end] > openings[at]
+            if length < WINDOW_WORDS:
+                ordinary = np.concatenate([[0], np.cumsum(typed == 0)])
+                hashes = np.where(ordinary[end] > ordinary[at], hashes, shingles(values, rows, n_rows, length)[0])
             if known is not None:
                 near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 chosen &= known[near] == hashes
@@ -91,14 +101,18 @@ def _windows(texts: pa.Array, known: np.ndarray | None) -> Iterator[tuple]:
                        values[span][slots].astype(np.int64).tolist())
 
 
-def template_windows(texts: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
-    """Template windows of ``texts`` (key, text): key, at, length, window, slots; only those in the sorted ``known`` if given."""
+def template_windows(texts: DataFrame, key: str, known: np.ndarray | None = None,
+                     lengths: list[int] = [*range(1, WINDOW_WORDS + 1)]) -> DataFrame:
+    """Template windows of ``texts`` (key, text): key, at, length, window, slots.
+
+    Only those of ``lengths`` words, and in the sorted ``known`` if given.
+    """
     ship_package(texts.sparkSession)
     held = texts.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_windows(batch.column(1), held.value))
+            found = list(_windows(batch.column(1), held.value, lengths))
             rows, at, sizes, windows, slots = zip(*found) if found else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()), pa.array(sizes, pa.int32()),
@@ -152,7 +166,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -
     the document, ``item_id``, ``windows`` and ``words`` of the item, ``matched`` and
     ``covered`` (those found with consistent values in the best occurrence) and ``changed``
     (whether values differ there). A pair is returned if covered is at least ``coverage``
-    times words. Items of fewer than ``WINDOW_WORDS`` words are one window. Null and empty
+    times words. Items of fewer than ``WINDOW_WORDS`` words are one window, looked up in longer
+    texts too. Null and empty
     texts match nothing. The benchmark's windows are looked up in blocks of
     ``BLOCK_WINDOWS``, the most that is ever broadcast.
     """
@@ -163,9 +178,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -
     rows = numbered(docs, "text")
     found = None
     for k in range(blocks):
-        block = asked.where(F.pmod("window", F.lit(blocks)) == k).select("window").distinct().toPandas()["window"]
-        known = np.sort(block.to_numpy(np.int64).view(np.uint64))
-        part = template_windows(rows, "row", known) if len(known) else None
+        block = asked.where(F.pmod("window", F.lit(blocks)) == k).select("window", "length").distinct().toPandas()
+        known = np.sort(block["window"].to_numpy(np.int64).view(np.uint64))
+        part = template_windows(rows, "row", known, sorted(map(int, block["length"].unique()))) if len(known) else None
         found = part if found is None else found.unionByName(part) if part is not None else found
     if found is None:
         found = template_windows(rows.limit(0), "row")

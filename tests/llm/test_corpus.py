@@ -202,6 +202,13 @@ def test_contaminated_finds_changed_names_and_words(spark, scratch):
     assert leaks(spark, scratch, texts, [asked, longer]) == {(0, 0), (1, 1)}
 
 
+def test_contaminated_finds_short_items_in_longer_texts(spark, scratch):
+    rng = random.Random(9)
+    around = lambda text: f"{made_up(rng, 30)} {text} {made_up(rng, 30)}"
+    texts = [around("how deep is the blue lake?"), around("it has 42 rooms"), around("it has 17 rooms"), "how deep is the lake?"]
+    assert leaks(spark, scratch, texts, ["how deep is the blue lake?", "42"]) == {(0, 0), (1, 1)}
+
+
 def test_mix_sources(docs, rows):
     got = mixing.mix_sources(docs).collect()
     sizes = [len(WORD.findall(r[1] or "")) for r in rows]
