@@ -1,11 +1,9 @@
-"""Language-model scores: interpolated modified Kneser-Ney over pairs of words.
+"""Language-model scores: interpolated modified Kneser-Ney over runs of up to three words.
 
-Spark counts all words and pairs of neighbouring words of the training texts. Both tables
-are cut into parts by the leading bits of a hash; each part is a file of sorted hashes with
-their counts in the shared folder. Scoring tasks map these files into memory and look words
-up by binary search, so a task holds no model of its own, however large the corpus is.
-
-A word in a pair counts by 32 bits of its hash, a single word by all 64.
+Spark counts all words, pairs and triples of neighbouring words of the training texts. The
+tables are cut into parts by the leading bits of a hash; each part is a file of sorted hashes
+with their counts in the shared folder. Scoring tasks map these files into memory and look
+runs up by binary search, so a task holds no model of its own, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -22,14 +20,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import map_arrays, write_arrays
 from shelfwise.llm.rows import documents, id_remainder
-from shelfwise.llm.words import LOWER, Spans, mix, slices, unmix, word_spans
+from shelfwise.llm.words import LOWER, Spans, mix, slices, word_spans
 from shelfwise.session import new_work_path, ship_package
 
 START, END = (mix(np.array([k], np.uint64))[0] for k in (1, 2))
-HALF = np.uint64(32)
+ORDER = 3
 HELD_TOKENS = 1 << 22
 PART_BYTES = 1 << 23
 TABLE = "bucket int, kind string, keys binary, counts binary, about string"
+COLUMNS = ["bucket", "kind", "keys", "counts", "about"]
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,12 +43,15 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, begins[:-1]
 
 
-def pairs(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """A number for every pair of neighbours; pairs that would span two texts are left out."""
-    keys = mix((words[:-1] & ~np.uint64(0xFFFFFFFF)) | (words[1:] >> HALF))
-    inside = np.ones(len(keys), bool)
-    inside[begins[1:] - 1] = False
-    return keys[inside]
+def longer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Keys of runs of words, from the keys of the same runs without their last and without their first word."""
+    return mix(left * np.uint64(3) + right)
+
+
+def _left(begins: np.ndarray, n: int) -> np.ndarray:
+    """How many tokens each text still has, from each of ``n`` tokens on."""
+    ends = np.append(begins[1:], n)
+    return np.repeat(ends, ends - begins) - np.arange(n)
 
 
 def _summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
@@ -68,24 +70,29 @@ def _parts(keys: np.ndarray, bits: int, width: int) -> Iterator[tuple[int, slice
             yield int(buckets[a]), slice(a, b)
 
 
-def _counts(texts: DataFrame, paired: bool, bits: int) -> DataFrame:
-    """Counts of the words or pairs of ``texts``, summed within tasks, a row for each part."""
-    kind = "pairs" if paired else "words"
+def _counts(texts: DataFrame, words_each: int, bits: int) -> DataFrame:
+    """Counts of the runs of so many words in ``texts``, summed within tasks, a row for each part.
 
+    A longer run is given by the keys of its two parts, see ``longer``.
+    """
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.concatenate(held)
-        keys, counts = _summed(keys, np.ones(len(keys), np.int64))
-        rows = [(b, kind, keys[s].tobytes(), counts[s].astype(np.uint32).tobytes(), "") for b, s in _parts(keys, bits, 64)]
-        return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["bucket", "kind", "keys", "counts", "about"]).astype(
-            {"bucket": "int32"}), preserve_index=False)
+        sides = np.concatenate(held, axis=1)
+        keys, at, counts = np.unique(sides[0] if words_each == 1 else longer(*sides), return_index=True, return_counts=True)
+        sides = sides[:, at]
+        rows = [(b, "count", sides[:, s].tobytes(), counts[s].astype(np.uint32).tobytes(), "") for b, s in _parts(keys, bits, 64)]
+        return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=COLUMNS).astype({"bucket": "int32"}), preserve_index=False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for _, data, offsets in slices(batch.column(0)):
-                words, begins = tokens(data, offsets)
-                held.append(pairs(words, begins) if paired else words)
-                size += len(words)
+                keys, begins = tokens(data, offsets)
+                left = _left(begins, len(keys))
+                for _ in range(words_each - 2):
+                    keys = longer(keys[:-1], keys[1:])
+                sides = keys[None] if words_each == 1 else np.stack([keys[:-1], keys[1:]])
+                held.append(sides[:, left[:sides.shape[1]] >= words_each])
+                size += len(keys)
                 if size >= HELD_TOKENS:
                     yield flush(held)
                     held, size = [], 0
@@ -95,6 +102,16 @@ def _counts(texts: DataFrame, paired: bool, bits: int) -> DataFrame:
     return texts.select("text").mapInArrow(run, TABLE)
 
 
+def _aligned(part: pd.DataFrame, kind: str, n: int, keys: np.ndarray) -> np.ndarray:
+    """The ``n`` columns of the rows of ``kind``, summed for each of the sorted ``keys``."""
+    rows = part[part["kind"] == kind]
+    tables = [np.frombuffer(c, np.uint32).reshape(n, -1) for c in rows["counts"]] or [np.zeros((n, 0), np.uint32)]
+    found, *columns = _summed(_join(rows["keys"], np.uint64), *np.concatenate(tables, axis=1).astype(np.int64))
+    out = np.zeros((n, len(keys)), np.int64)
+    out[:, np.searchsorted(keys, found)] = columns
+    return out
+
+
 def _join(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
@@ -122,77 +139,79 @@ def discounts(times: list[int]) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
-    """Paths and lengths of the parts of both tables, and the statistics of the whole corpus."""
+class RunModel:
+    """Paths and lengths of the parts of the table of each run length, and the statistics of the whole corpus."""
 
     bits: int
-    words: dict[int, tuple[str, int]]
-    pairs: dict[int, tuple[str, int]]
+    tables: list[dict[int, tuple[str, int]]]
+    times: list[list[int]]
     train_tokens: int
     vocabulary: int
-    pair_times: list[int]
-    word_times: list[int]
 
 
-def learn_model(texts: DataFrame, folder: str | None = None) -> PairModel:
-    """Count ``texts`` (column text; null is empty) into tables under ``folder`` (default: the shared folder)."""
+def learn_model(texts: DataFrame, folder: str | None = None) -> RunModel:
+    """Count ``texts`` (column text; null is empty) into tables under ``folder`` (default: the shared folder).
+
+    The longest runs count by how often they occur, shorter ones by how many different
+    words stand before them, or how often they occur if they begin a text.
+    """
     spark = texts.sparkSession
     ship_package(spark)
     folder = folder or new_work_path(spark, "language-model")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, int(size // PART_BYTES).bit_length())
 
-    def finish_pairs(part: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _summed(_join(part["keys"], np.uint64), _join(part["counts"], np.uint32).astype(np.int64))
-        path = write_arrays(folder, keys, _short(counts))
-        plain = unmix(keys)
-        before, after = (plain >> HALF).astype(np.uint32), plain.astype(np.uint32)
-        zero = np.zeros(len(keys), np.uint32)
-        kinds = [(counts == 1), (counts == 2), (counts >= 3)]
-        seen, *columns = _summed(np.concatenate([before, after]), np.concatenate([zero, zero + 1]),
-                                 *[np.concatenate([k.astype(np.uint32), zero]) for k in kinds])
-        rows = [(b, "seen", seen[s].tobytes(), np.stack([c[s] for c in columns]).astype(np.uint32).tobytes(), "")
-                for b, s in _parts(seen, bits, 32)]
-        about = json.dumps({"path": path, "length": len(keys), "times": _times(counts)})
-        bucket = int(part["bucket"].iloc[0])
-        return pd.DataFrame([*rows, (-1 - bucket, "pairs", b"", b"", about)],
-                            columns=["bucket", "kind", "keys", "counts", "about"])
-
-    def finish_words(part: pd.DataFrame) -> pd.DataFrame:
-        bucket = int(part["bucket"].iloc[0])
-        if bucket < 0:
-            return part
-        single, seen = part[part["kind"] == "words"], part[part["kind"] == "seen"]
-        keys, counts = _summed(_join(single["keys"], np.uint64), _join(single["counts"], np.uint32).astype(np.int64))
-        tables = [np.frombuffer(c, np.uint32).reshape(4, -1) for c in seen["counts"]] or [np.zeros((4, 0), np.uint32)]
-        halves, *columns = _summed(_join(seen["keys"], np.uint32), *np.concatenate(tables, axis=1).astype(np.int64))
-        own = (keys >> HALF).astype(np.uint32)
-        at = np.minimum(np.searchsorted(halves, own), max(len(halves) - 1, 0))
-        columns = [np.where(halves[at] == own, c[at], 0) if len(halves) else np.zeros(len(keys), np.int64) for c in columns]
-        path = write_arrays(folder, keys, counts, *[_short(c) for c in columns])
-        real = keys != START
-        about = json.dumps({"path": path, "length": len(keys), "times": _times(columns[0][real]),
-                            "tokens": int(counts[real].sum()), "vocabulary": int(real.sum())})
-        return pd.DataFrame([(bucket, "words", b"", b"", about)], columns=["bucket", "kind", "keys", "counts", "about"])
-
-    seen = _counts(texts, True, bits).groupBy("bucket").applyInPandas(finish_pairs, TABLE)
-    parts = (_counts(texts, False, bits).unionByName(seen).groupBy("bucket").applyInPandas(finish_words, TABLE)
-             .select("bucket", "kind", "about").collect())
-    of = {kind: {(r["bucket"] if kind == "words" else -1 - r["bucket"]): json.loads(r["about"])
-                 for r in parts if r["kind"] == kind} for kind in ("words", "pairs")}
-    total = lambda kind: [sum(a["times"][k] for a in of[kind].values()) for k in range(5)]
-    place = lambda kind: {b: (a["path"], a["length"]) for b, a in of[kind].items()}
-    return PairModel(bits, place("words"), place("pairs"), sum(a["tokens"] for a in of["words"].values()),
-                     sum(a["vocabulary"] for a in of["words"].values()), total("pairs"), total("words"))
+    def finish(words_each: int):
+        def run(part: pd.DataFrame) -> pd.DataFrame:
+            bucket = int(part["bucket"].iloc[0])
+            if bucket < 0:
+                return part
+            single = part[part["kind"] == "count"]
+            sides = np.concatenate([np.frombuffer(k, np.uint64).reshape(min(words_each, 2), -1) for k in single["keys"]], axis=1)
+            own = sides[0] if words_each == 1 else longer(*sides)
+            keys, counts = _summed(own, _join(single["counts"], np.uint32).astype(np.int64))
+            sides = sides[:, np.unique(own, return_index=True)[1]]
+            values, columns = counts, []
+            if words_each < ORDER:
+                values = _aligned(part, "before", 1, keys)[0]
+                if words_each > 1:
+                    values = np.where(sides[0] == START, counts, values)
+                total, *kinds = _aligned(part, "after", 4, keys)
+                columns = [total.astype(np.uint32), *[_short(k) for k in kinds]]
+            rows = []
+            if words_each > 1:
+                after = _summed(sides[0], values, *[(k).astype(np.int64) for k in (values == 1, values == 2, values >= 3)])
+                before = _summed(sides[1], np.ones(len(keys), np.int64))
+                rows = [(b, kind, seen[s].tobytes(), np.stack([c[s] for c in sums]).astype(np.uint32).tobytes(), "")
+                        for kind, (seen, *sums) in (("after", after), ("before", before)) for b, s in _parts(seen, bits, 64)]
+            path = write_arrays(folder, keys, *([counts] if words_each == 1 else []), _short(values), *columns)
+            real = keys != START
+            about = json.dumps({"path": path, "length": len(keys), "times": _times(values[real]),
+                                "tokens": int(counts[real].sum()), "vocabulary": int(real.sum())})
+            return pd.DataFrame([*rows, (-1 - bucket, str(words_each), b"", b"", about)], columns=COLUMNS)
+        return run
+
+    seen = None
+    for words_each in range(ORDER, 0, -1):
+        counted = _counts(texts, words_each, bits)
+        seen = (counted if seen is None else counted.unionByName(seen)).groupBy("bucket").applyInPandas(finish(words_each), TABLE)
+    of = [{} for _ in range(ORDER)]
+    for r in seen.select("bucket", "kind", "about").collect():
+        of[int(r["kind"]) - 1][-1 - r["bucket"]] = json.loads(r["about"])
+    return RunModel(bits, [{b: (a["path"], a["length"]) for b, a in table.items()} for table in of],
+                    [[sum(a["times"][k] for a in table.values()) for k in range(5)] for table in of],
+                    sum(a["tokens"] for a in of[0].values()), sum(a["vocabulary"] for a in of[0].values()))
 
 
 class Tables:
     """Looks counts up in the mapped parts of a model's tables."""
 
-    def __init__(self, model: PairModel):
+    def __init__(self, model: RunModel):
         self.model = model
-        self.words = {b: map_arrays(*part, np.uint64, np.int64, *[np.uint16] * 4) for b, part in model.words.items()}
-        self.pairs = {b: map_arrays(*part, np.uint64, np.uint16) for b, part in model.pairs.items()}
+        more = [np.uint32, *[np.uint16] * 3]
+        kinds = [[np.int64, np.uint16, *more], *[[np.uint16, *more]] * (ORDER - 2), [np.uint16]]
+        self.tables = [{b: map_arrays(*part, np.uint64, *kind) for b, part in table.items()}
+                       for table, kind in zip(model.tables, kinds)]
 
     def find(self, table: dict, keys: np.ndarray, n_columns: int) -> np.ndarray:
         """Columns of ``table`` for each of ``keys``; 0 for keys it lacks."""
@@ -212,21 +231,24 @@ class Tables:
         """Of each text: tokens, known tokens, base score and score."""
         model = self.model
         words, begins = tokens(data, offsets)
-        count, after, *followers = self.find(self.words, words, 6 - 1)
-        together = self.find(self.pairs, mix((words[:-1] & ~np.uint64(0xFFFFFFFF)) | (words[1:] >> HALF)), 1)[0]
-        off, off_word = discounts(model.pair_times), discounts(model.word_times)
+        left = _left(begins, len(words))
         level = lambda c: np.minimum(c, 3).astype(np.int64)
-        kinds = max(model.pair_times[4], 1)
-        n1, n2 = model.word_times[:2]
-        spread = off_word[1:] @ [n1, n2, model.word_times[4] - n1 - n2] / kinds if model.pair_times[4] else 1.0
-        alone = np.maximum(after - off_word[level(after)], 0) / kinds + spread / (model.vocabulary + 1)
-        context = count[:-1]
-        left = off[1] * followers[0] + off[2] * followers[1] + off[3] * followers[2]
-        safe = np.maximum(context, 1)
-        chance = np.where(context > 0, np.maximum(together - off[level(together)], 0) / safe
-                          + np.minimum(left[:-1] / safe, 1) * alone[1:], alone[1:])
-        chance[begins[1:] - 1] = 1
-        value = np.concatenate([[0.0], np.log10(chance)])
+        count, after, *followers = self.find(self.tables[0], words, 6)
+        off = discounts(model.times[0])
+        kinds = max(model.times[1][4], 1)
+        n1, n2 = model.times[0][:2]
+        spread = off[1:] @ [n1, n2, model.times[0][4] - n1 - n2] / kinds if model.times[1][4] else 1.0
+        chance = np.maximum(after - off[level(after)], 0) / kinds + spread / (model.vocabulary + 1)
+        keys = words
+        for n in range(2, ORDER + 1):
+            total, *seen = [f[:-1] for f in followers]
+            keys, off, shorter = longer(keys[:-1], keys[1:]), discounts(model.times[n - 1]), chance[n - 1:]
+            together, *followers = self.find(self.tables[n - 1], keys, 5 if n < ORDER else 1)
+            safe = np.maximum(total, 1)
+            better = (np.maximum(together - off[level(together)], 0) / safe
+                      + np.minimum((off[1] * seen[0] + off[2] * seen[1] + off[3] * seen[2]) / safe, 1) * shorter)
+            chance[n - 1:] = np.where((total > 0) & (left[:len(keys)] >= n), better, shorter)
+        value = np.log10(chance)
         base = np.log10((count + 1) / (model.train_tokens + model.vocabulary + 1))
         known = (count > 0).astype(np.int64)
         for column in (value, base, known):
@@ -235,11 +257,11 @@ class Tables:
         return [lengths, np.add.reduceat(known, begins), np.add.reduceat(base, begins), np.add.reduceat(value, begins)]
 
 
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: RunModel) -> DataFrame:
     """``docs`` (with a column text) without text, with log10 probabilities of the whole texts.
 
     Adds n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
-    base_score (single words with one added to each count) and score (the pair model). Null
+    base_score (single words with one added to each count) and score (the model of runs). Null
     and empty texts are an end alone. A model of no texts gives every token the same chance.
     """
     ship_package(docs.sparkSession)

@@ -257,6 +257,13 @@ def test_language_model(docs, rows):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    texts = spark.createDataFrame([("a x b",), ("c x d",)] * 50, "text string")
+    asked = spark.createDataFrame([("a x b",), ("a x d",)], "text string").selectExpr("text", "text AS asked")
+    score = {r.asked: r.score for r in language_model.score_texts(asked, language_model.learn_model(texts)).collect()}
+    assert score["a x b"] > score["a x d"] + 0.5
+
+
 def test_pipeline_steps_keep_columns_and_bear_empty_tables(docs, empty):
     for step in (language_id.accepted_languages, exact_dedup.drop_exact_copies, near_dedup.drop_near_copies):
         assert step(docs).columns == docs.columns
