@@ -109,13 +109,12 @@ def train(texts: list[bytes], labels: np.ndarray, prior: float, filters: int = 2
     return fit
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500, text_bytes: int = 2048,
-                  seed: int = 1) -> ByteNetwork | None:
+def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500, seed: int = 1) -> ByteNetwork | None:
     """Network fitted on at most about ``per_class`` documents of either label, drawn by hash.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1; rows with nulls are
-    left out, and of contradicting ones the larger counts). Of a sampled text, training sees
-    ``text_bytes`` from its middle. None if a class has no document.
+    left out, and of contradicting ones the larger counts). Sampled texts are used whole, as they
+    are when scored. None if a class has no document.
     """
     labels = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
@@ -124,9 +123,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500, tex
     limit = F.when(F.col("quality") == 1, min(1.0, per_class / counts[1])).otherwise(min(1.0, per_class / counts[0]))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) < limit * (1 << 30))
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    middle = F.greatest(F.floor((F.octet_length("body") - text_bytes) / 2), F.lit(0)).cast("int") + 1
     sample = (docs.select("doc_id", body.alias("body")).join(F.broadcast(drawn), "doc_id")
-              .select("doc_id", "quality", F.substr("body", middle, F.lit(text_bytes)).alias("body")).collect())
+              .select("doc_id", "quality", "body").collect())
     sample.sort(key=lambda r: (r["doc_id"], r["body"]))
     truth = np.array([r["quality"] for r in sample], np.float64)
     if not 0 < truth.sum() < len(truth):

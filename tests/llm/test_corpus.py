@@ -245,6 +245,15 @@ def test_quality_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, network).collect())
 
 
+def test_quality_learns_from_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda texts, *_, **__: seen.extend(texts))
+    texts = [(i, made_up(random.Random(i), 800), i % 2) for i in range(6)]
+    data = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    quality.learn_quality(data, data)
+    assert sorted(seen) == sorted(t.encode() for _, t, _ in texts)
+
+
 def test_language_model(docs, rows):
     model = language_model.learn_model(docs)
     counts = collections.Counter(w for r in rows for w in [*WORD.findall(r[1] or ""), None])
