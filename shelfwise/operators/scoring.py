@@ -3,35 +3,31 @@
 A factor model is two DataFrames: readers ``(user_id, features)`` and books
 ``(book_id, features[, bias])``; score = user . book (+ book bias).
 
-Whole-catalogue work (top-k lists, per-reader AUC) is users x books. It is done by
-blocks: readers are hashed into ``B_u`` blocks and books into ``B_i`` blocks, each block
-pair (ub, ib) is one ``cogroup(...).applyInPandas`` call that multiplies the two factor
-blocks with NumPy and emits only a reduced result (each reader's top k in that book
-block, or each reader's rank-sum terms). Memory per call is bounded by the block sizes,
-not by the data, and no pair list is ever materialised. Per-reader extras (books to
-exclude, positive scores) travel on the reader side keyed by the book block they fall
-in, so even a reader with a huge history contributes at most one block's worth of
-exclusions to any call, and its positives are cut into bounded chunks.
-
-All scores use the same arithmetic: float64 products summed in index order, then the
-book bias. The JVM ``dot`` expression and the NumPy block kernel therefore agree bit for
-bit, which matters for ties and for AUC.
+Whole-catalogue work (top-k lists, per-reader AUC) is users x books. The books' factors
+are written once to files that tasks map into memory; each task runs a block of readers over
+all of them and keeps only a running top k, or the readers' rank sums. Neither books nor
+pairs are shuffled, and memory follows the block sizes.
+
+Reported scores use one arithmetic: float64 products summed in index order, then the book
+bias. The JVM ``dot`` expression and the NumPy kernels therefore agree bit for bit, which
+matters for ties.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import standin_factors
 from shelfwise.functions.vectors import dot
-from shelfwise.session import ship_package
+from shelfwise.sources.factor_file import FactorFile, matrix, write_factor_file
 
-USER_BLOCK_ROWS = 1024
-ITEM_BLOCK_ROWS = 4096
-POSITIVE_CHUNK = 4096
+READER_ROWS = 1024
+BOOK_ROWS = 8192
 
 
 # ---------------------------------------------------------------- factor models
@@ -75,170 +71,162 @@ def rmse(joined: DataFrame) -> DataFrame:
     return joined.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("n_scored"))
 
 
-# ---------------------------------------------------------------- block layout
+# ---------------------------------------------------------------- scoring all books
+
+def _exact(readers: np.ndarray, books: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Dot products of given pairs, summed in index order like ``dot``."""
+    total = np.zeros(len(rows))
+    for j in range(readers.shape[1]):
+        total += readers[rows, j] * books[columns, j]
+    return total
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    every = np.arange(len(vectors))
+    return np.sqrt(_exact(vectors, vectors, every, every))
 
-def _block(col: str, n: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
+def _slack(scores: np.ndarray) -> float:
+    """More than rounding can change in a matrix product."""
+    finite = scores[np.isfinite(scores)]
+    return 1e-11 * (1.0 + (np.abs(finite).max() if len(finite) else 0.0))
 
-def _feature_matrix(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in series])
 
+class _Pairs:
+    """(reader, book) pairs of a block, by book, so that each chunk of books finds its own."""
 
-def block_scores(user_f: np.ndarray, item_f: np.ndarray, item_bias: np.ndarray) -> np.ndarray:
-    """users x items scores: float64 products summed in index order, then the bias."""
-    scores = np.zeros((user_f.shape[0], item_f.shape[0]), dtype=np.float64)
-    for j in range(user_f.shape[1]):
-        scores += user_f[:, j, None] * item_f[None, :, j]
-    return scores + item_bias[None, :]
+    def __init__(self, lists: pa.Array):
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        books = lists.flatten().to_numpy(zero_copy_only=False)
+        order = np.argsort(books, kind="stable")
+        self.rows, self.books = np.repeat(np.arange(len(lists)), sizes)[order], books[order]
 
+    def within(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number, reader and place in ``ids`` of the pairs whose book is there."""
+        first, last = np.searchsorted(self.books, [ids[0], ids[-1] + 1])
+        at = np.searchsorted(ids, self.books[first:last])
+        there = np.flatnonzero(ids[at] == self.books[first:last])
+        return first + there, self.rows[first:last][there], at[there]
 
-def _top_k_rows(scores: np.ndarray, k: int) -> np.ndarray:
-    """Boolean mask of each row's k best entries; ties go to lower column index.
 
-    Columns must be sorted by book id. Entries set to -inf are never selected.
+def _best(vectors: np.ndarray, chunks: Iterator, k: int, cosine: bool, left_out: _Pairs) -> tuple[np.ndarray, ...]:
+    """Reader, position, book and score of each reader's ``k`` best books.
+
+    A matrix product finds the few books that may be among the best so far, and only these are
+    scored exactly. ``least`` is each reader's k-th best score up to now.
     """
-    n_rows, n_cols = scores.shape
-    valid = np.isfinite(scores)
-    if n_cols <= k:
-        return valid
-    kth = np.partition(scores, n_cols - k, axis=1)[:, n_cols - k]
-    above = scores > kth[:, None]
-    need = k - above.sum(axis=1)
-    tied = scores == kth[:, None]
-    chosen_ties = tied & (np.cumsum(tied, axis=1) <= need[:, None])
-    return (above | chosen_ties) & valid
-
-
-def _norms(f: np.ndarray) -> np.ndarray:
-    """Euclidean norms with squares summed in index order (matches the JVM ``norm``)."""
-    total = np.zeros(f.shape[0], dtype=np.float64)
-    for j in range(f.shape[1]):
-        total += f[:, j] * f[:, j]
-    return np.sqrt(total)
-
-
-def _top_k_kernel(k: int, metric: str = "dot", skip_same_id: bool = False):
-    def kernel(user_side: pd.DataFrame, item_side: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "book_id": pd.Series([], dtype="int64"),
-                              "score": pd.Series([], dtype="float64")})
-        factors = user_side[user_side["kind"] == 0]
-        if factors.empty or item_side.empty:
-            return empty
-        item_side = item_side.sort_values("book_id", kind="stable")
-        book_ids = item_side["book_id"].to_numpy(dtype=np.int64)
-        user_ids = factors["user_id"].to_numpy(dtype=np.int64)
-        user_f = _feature_matrix(factors["features"])
-        item_f = _feature_matrix(item_side["features"])
-        scores = block_scores(user_f, item_f, item_side["bias"].to_numpy(dtype=np.float64))
-        if metric == "cosine":
-            scores = scores / (_norms(user_f)[:, None] * _norms(item_f)[None, :])
-        seen = user_side[user_side["kind"] == 1]
-        if not seen.empty:
-            row_of = pd.Series(np.arange(len(user_ids)), index=user_ids)
-            col_of = pd.Series(np.arange(len(book_ids)), index=book_ids)
-            r = row_of.reindex(seen["user_id"].to_numpy()).to_numpy()
-            c = col_of.reindex(seen["book_id"].to_numpy()).to_numpy()
-            ok = ~(np.isnan(r) | np.isnan(c))
-            scores[r[ok].astype(np.int64), c[ok].astype(np.int64)] = -np.inf
-        if skip_same_id:
-            scores[user_ids[:, None] == book_ids[None, :]] = -np.inf
-        rows, cols = np.nonzero(_top_k_rows(scores, k))
-        return pd.DataFrame({"user_id": user_ids[rows], "book_id": book_ids[cols], "score": scores[rows, cols]})
-    return kernel
-
-
-def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None,
-          user_block_rows: int = USER_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
-          metric: str = "dot", group_col: str | None = None, skip_same_id: bool = False) -> DataFrame:
+    row, book, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    least, own = np.full(len(vectors), -np.inf), _norms(vectors) if cosine else None
+    for ids, factors, bias in chunks:
+        rough = vectors @ factors.T
+        if cosine:
+            sizes = _norms(factors)
+            rough /= own[:, None] * sizes
+        else:
+            rough += bias
+        _, seen, at = left_out.within(ids)
+        rough[seen, at] = -np.inf
+        slack = _slack(rough)
+        maybe = rough > least[:, None] - slack
+        if k < len(ids) and maybe.sum() > 4 * k * len(vectors):
+            maybe &= rough > np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k, None] - 2 * slack
+        r, c = np.nonzero(maybe)
+        exact = _exact(vectors, factors, r, c)
+        exact = exact / (own[r] * sizes[c]) if cosine else exact + bias[c]
+        row, book, score = np.append(row, r), np.append(book, ids[c]), np.append(score, exact)
+        order = np.lexsort((book, -score, row))
+        row, book, score = row[order], book[order], score[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        kept = place < k
+        row, book, score, place = row[kept], book[kept], score[kept], place[kept]
+        full = place == k - 1
+        least[row[full]] = score[full]
+    return row, np.arange(len(row)) - np.searchsorted(row, row) + 1, book, score
+
+
+def _dealt(readers: DataFrame) -> DataFrame:
+    """``readers`` over all tasks: few bytes, but much work for each."""
+    return readers.repartition(int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+
+
+def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None, metric: str = "dot",
+          group_col: str | None = None, skip_same_id: bool = False, reader_rows: int = READER_ROWS,
+          book_rows: int = BOOK_ROWS) -> DataFrame:
     """Each reader's ``k`` best books: (user_id, pos, book_id, score).
 
-    Order is score descending, then book_id ascending. ``exclude`` holds
-    (user_id, book_id) pairs that may not be recommended; ``skip_same_id`` drops pairs
-    whose two ids are equal. A ``k`` above the catalogue returns all of it. Readers
-    absent from ``users`` get no rows. ``metric='cosine'`` scores a.b / (|a| |b|)
-    instead of the dot product plus bias. With ``group_col`` on both sides, readers are
-    only scored against books of the same group (a reader may sit in several groups);
-    blocks are sized per group, so a large group is split into bounded block pairs.
+    Order is score descending, then book_id ascending. ``exclude`` holds (user_id, book_id)
+    pairs that may not be recommended; a reader's pairs travel as one list, which the
+    catalogue bounds. ``skip_same_id`` drops pairs whose two ids are equal. A ``k`` above the
+    catalogue returns all of it. Readers absent from ``users`` get no rows.
+    ``metric='cosine'`` scores a.b / (|a| |b|) instead of the dot product plus bias. With
+    ``group_col`` (an integer) on both sides, readers are only scored against books of the
+    same group; a reader may sit in several groups, a book in one.
+
+    The books are written once as files (see ``sources.factor_file``). Every task runs its
+    readers, ``reader_rows`` at a time, over all of them, ``book_rows`` at a time.
     """
-    spark = users.sparkSession
-    ship_package(spark)
-    grp = (lambda df: F.col(group_col)) if group_col else (lambda df: F.lit(0))
-    # Fresh attributes for the reader side, so readers and books may come from one table.
-    users = users.select("user_id", grp(users).alias("_g"), F.transform("features", lambda v: v).alias("features"))
-    items = _grouped_items(items, grp)
-    u_blocks = users.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(user_block_rows)).cast("int").alias("_nub"))
-    i_blocks = items.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / F.lit(item_block_rows)).cast("int").alias("_nib"))
-    sizes = u_blocks.join(i_blocks, "_g")
+    books = write_factor_file(items, group_col)
+    group = F.col(group_col).cast("long") if group_col else F.lit(0).cast("long")
+    readers = users.select("user_id", group.alias("grp"), F.col("features").cast("array<double>").alias("features"))
+    if exclude is None:
+        readers = readers.withColumn("seen", F.array().cast("array<bigint>"))
+    else:
+        readers = readers.join(exclude.groupBy("user_id").agg(F.collect_set(F.col("book_id").cast("long")).alias("seen")),
+                               "user_id", "left")
+    if skip_same_id:
+        readers = readers.withColumn("seen", F.array_append(F.coalesce("seen", F.array().cast("array<bigint>")), F.col("user_id")))
+    ordered = _dealt(readers).sortWithinPartitions("grp") if group_col else _dealt(readers)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch.column("grp").to_numpy()
+            cuts = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1, append=groups[-1:] + 1))
+            for first, last in zip(cuts, cuts[1:]):
+                for at in range(first, last, reader_rows):
+                    block = batch.slice(at, min(reader_rows, last - at))
+                    row, place, book, score = _best(matrix(block.column("features")), books.chunks(book_rows, groups[first]),
+                                                    k, metric == "cosine", _Pairs(block.column("seen")))
+                    yield pa.RecordBatch.from_arrays(
+                        [block.column("user_id").take(pa.array(row)), pa.array(place.astype(np.int32)), pa.array(book), pa.array(score)],
+                        names=["user_id", "pos", "book_id", "score"])
+
+    best = ordered.mapInArrow(run, "user_id long, pos int, book_id long, score double")
     if group_col is None:
-        sizes = F.broadcast(sizes)  # a single row
-    user_rows = (users.join(sizes, "_g")
-                 .select("_g", "user_id", "features", F.lit(None).cast("long").alias("book_id"), F.lit(0).alias("kind"),
-                         F.pmod(F.xxhash64("user_id"), F.col("_nub")).cast("int").alias("ub"),
-                         F.explode(F.sequence(F.lit(0), F.col("_nib") - 1)).alias("ib")))
-    if exclude is not None:
-        seen = (exclude.select("user_id", "book_id").distinct()
-                .join(users.select("user_id", "_g"), "user_id")
-                .join(sizes, "_g")
-                .select("_g", "user_id", F.lit(None).cast(users.schema["features"].dataType).alias("features"),
-                        "book_id", F.lit(1).alias("kind"),
-                        F.pmod(F.xxhash64("user_id"), F.col("_nub")).cast("int").alias("ub"),
-                        F.pmod(F.xxhash64("book_id"), F.col("_nib")).cast("int").alias("ib")))
-        user_rows = user_rows.unionByName(seen)
-    item_rows = (items.join(sizes, "_g")
-                 .select("_g", "book_id", "features", "bias",
-                         F.pmod(F.xxhash64("book_id"), F.col("_nib")).cast("int").alias("ib"),
-                         F.explode(F.sequence(F.lit(0), F.col("_nub") - 1)).alias("ub")))
-    candidates = (user_rows.groupBy("_g", "ub", "ib")
-                  .cogroup(item_rows.groupBy("_g", "ub", "ib"))
-                  .applyInPandas(_top_k_kernel(k, metric, skip_same_id), "user_id long, book_id long, score double"))
-    if group_col:
-        candidates = candidates.groupBy("user_id", "book_id").agg(F.max("score").alias("score"))
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("book_id").asc())
-    return (candidates.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
-            .select("user_id", F.col("pos").cast("int"), "book_id", "score"))
-
-
-def _grouped_items(items: DataFrame, grp) -> DataFrame:
-    bias = F.coalesce(F.col("bias").cast("double"), F.lit(0.0)) if "bias" in items.columns else F.lit(0.0)
-    return items.select("book_id", grp(items).alias("_g"), "features", bias.alias("bias"))
+        return best
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "book_id")
+    return best.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
 
 
 # ---------------------------------------------------------------- AUC by rank sums
 
-def _auc_kernel(user_side: pd.DataFrame, item_side: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "grp": pd.Series([], dtype="object"),
-                          "below": pd.Series([], dtype="float64")})
-    factors = user_side[user_side["kind"] == 0]
-    positives = user_side[user_side["kind"] == 1]
-    if factors.empty or item_side.empty or positives.empty:
-        return empty
-    scores = block_scores(_feature_matrix(factors["features"]), _feature_matrix(item_side["features"]),
-                          item_side["bias"].to_numpy(dtype=np.float64))
-    scores.sort(axis=1)
-    slot = pd.Series(np.arange(len(factors)), index=pd.MultiIndex.from_arrays(
-        [factors["user_id"].to_numpy(), factors["grp"].to_numpy(), factors["chunk"].to_numpy()]))
-    rows = slot.reindex(pd.MultiIndex.from_arrays(
-        [positives["user_id"].to_numpy(), positives["grp"].to_numpy(), positives["chunk"].to_numpy()])).to_numpy()
-    keep = ~np.isnan(rows)
-    rows = rows[keep].astype(np.int64)
-    pos_scores = positives["score"].to_numpy(dtype=np.float64)[keep]
-    # Each reader's sorted scores are searched once for all of the reader's positives.
-    below = np.zeros(len(rows))
-    order = np.argsort(rows, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(rows[order])) + 1) if len(rows) else []:
-        line, wanted = scores[rows[own[0]]], pos_scores[own]
-        below[own] = (np.searchsorted(line, wanted, side="left") + np.searchsorted(line, wanted, side="right")) / 2
-    out = pd.DataFrame({"user_id": positives["user_id"].to_numpy()[keep], "grp": positives["grp"].to_numpy()[keep],
-                        "below": below})
-    return out.groupby(["user_id", "grp"], as_index=False)["below"].sum()
-
-
-def user_auc(users: DataFrame, items: DataFrame, positives: DataFrame,
-             user_block_rows: int = USER_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
-             positive_chunk: int = POSITIVE_CHUNK, group_col: str | None = None) -> DataFrame:
+def _below(vectors: np.ndarray, books: FactorFile, book_rows: int, positives: _Pairs) -> tuple[np.ndarray, np.ndarray]:
+    """For each reader the positives among ``books``, and the sum of how many books score below each of them.
+
+    A book with an equal score counts one half. The first pass over the files scores the
+    positives, the second one places every book's score among them.
+    """
+    scores = np.full(len(positives.books), np.nan)
+    for ids, factors, bias in books.chunks(book_rows):
+        pair, row, at = positives.within(ids)
+        scores[pair] = _exact(vectors, factors, row, at) + bias[at]
+    known = ~np.isnan(scores)
+    rows, scores = positives.rows[known], scores[known]
+    order = np.lexsort((scores, rows))
+    ends = np.searchsorted(rows[order], np.arange(len(vectors) + 1))
+    own = [scores[order[a:b]] for a, b in zip(ends, ends[1:])]
+    below = np.zeros(len(vectors))
+    for _, factors, bias in books.chunks(book_rows):
+        rough = vectors @ factors.T + bias
+        slack = _slack(rough)
+        for reader, line in enumerate(own):
+            if len(line):
+                less = np.searchsorted(line, rough[reader] - slack, "left") + np.searchsorted(line, rough[reader] + slack, "right")
+                below[reader] += len(line) * len(bias) - less.sum() / 2
+    return np.diff(ends), below
+
+
+def user_auc(users: DataFrame, items: DataFrame, positives: DataFrame, group_col: str | None = None,
+             reader_rows: int = READER_ROWS, book_rows: int = BOOK_ROWS) -> DataFrame:
     """Per-reader ROC AUC of the model over all books of ``items``.
 
     ``positives`` are (user_id, book_id) pairs, optionally tagged by ``group_col`` (for
@@ -246,49 +234,27 @@ def user_auc(users: DataFrame, items: DataFrame, positives: DataFrame,
     ``items`` are ignored and every other catalogue book is a negative. With ties
     counting one half, AUC = (sum over positives of #books scoring below + half the
     #books tied, itself included - P^2/2) / (P*N); this equals the rank-sum formula and
-    needs no exclusion of positives from the negatives. Null when P or N is 0.
-    Output: user_id[, group_col], auc, n_pos, n_neg.
+    needs no exclusion of positives from the negatives. Null when N is 0; readers without
+    positives in ``items`` get no row. Output: user_id[, group_col], auc, n_pos, n_neg.
     """
-    ship_package(users.sparkSession)
-    items_b = _with_bias(items)
+    books = write_factor_file(items)
     grp = F.col(group_col).cast("string") if group_col else F.lit("")
-    pos = (positives.select("user_id", "book_id", grp.alias("grp")).distinct()
-           .join(items_b.select("book_id", F.col("features").alias("if_"), "bias"), "book_id")
-           .join(users.select("user_id", F.col("features").alias("uf")), "user_id")
-           .select("user_id", "grp", "book_id", score_expr().alias("score")))
-    counts = pos.groupBy("user_id", "grp").agg(F.count(F.lit(1)).alias("n_pos"))
-    chunks = counts.select("user_id", "grp", "n_pos",
-                           F.ceil(F.col("n_pos") / positive_chunk).cast("int").alias("n_chunks"))
-    pos = (pos.join(chunks.select("user_id", "grp", "n_chunks"), ["user_id", "grp"])
-           .withColumn("chunk", F.pmod(F.xxhash64("user_id", "book_id"), F.col("n_chunks")).cast("int")))
-    virtual = (users.join(chunks, "user_id")
-               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))))
-    # Block counts and the catalogue size as one-row aggregates (lazy, broadcast-bounded).
-    sizes = (virtual.agg(F.ceil(F.count(F.lit(1)) / F.lit(user_block_rows)).cast("int").alias("_nub"))
-             .join(items_b.agg(F.ceil(F.count(F.lit(1)) / F.lit(item_block_rows)).cast("int").alias("_nib"),
-                               F.count(F.lit(1)).alias("_n_items"))))
-    sizes = F.broadcast(sizes)
-    ub = F.pmod(F.xxhash64("user_id", "grp", "chunk"), F.col("_nub")).cast("int")
-    every_ib = F.explode(F.sequence(F.lit(0), F.col("_nib") - 1))
-    factor_rows = (virtual.join(sizes).select(
-        "user_id", "grp", "chunk", "features", F.lit(None).cast("double").alias("score"), F.lit(0).alias("kind"),
-        ub.alias("ub"), every_ib.alias("ib")))
-    pos_rows = (pos.join(sizes).select(
-        "user_id", "grp", "chunk", F.lit(None).cast(users.schema["features"].dataType).alias("features"),
-        "score", F.lit(1).alias("kind"), ub.alias("ub"), every_ib.alias("ib")))
-    item_side = items_b.join(sizes).select(
-        "book_id", "features", "bias", F.pmod(F.xxhash64("book_id"), F.col("_nib")).cast("int").alias("ib"),
-        F.explode(F.sequence(F.lit(0), F.col("_nub") - 1)).alias("ub"))
-    sums = (factor_rows.unionByName(pos_rows).groupBy("ub", "ib")
-            .cogroup(item_side.groupBy("ub", "ib"))
-            .applyInPandas(_auc_kernel, "user_id long, grp string, below double")
-            .groupBy("user_id", "grp").agg(F.sum("below").alias("below")))
-    n_neg = F.col("_n_items") - F.col("n_pos")
+    sets = positives.groupBy("user_id", grp.alias("grp")).agg(F.collect_set(F.col("book_id").cast("long")).alias("books"))
+    readers = _dealt(users.select("user_id", F.col("features").cast("array<double>").alias("features")).join(sets, "user_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), reader_rows):
+                block = batch.slice(at, reader_rows)
+                found, below = _below(matrix(block.column("features")), books, book_rows, _Pairs(block.column("books")))
+                yield pa.RecordBatch.from_arrays([block.column("user_id"), block.column("grp"), pa.array(below), pa.array(found)],
+                                                 names=["user_id", "grp", "below", "n_pos"])
+
+    sums = readers.mapInArrow(run, "user_id long, grp string, below double, n_pos long").where("n_pos > 0")
+    n_neg = F.lit(books.size).cast("long") - F.col("n_pos")
     auc = (F.col("below") - F.col("n_pos").cast("double") ** 2 / 2) / (F.col("n_pos") * n_neg)
-    out = counts.join(sums, ["user_id", "grp"]).join(sizes)
     keys = ["user_id"] + ([F.col("grp").alias(group_col)] if group_col else [])
-    return out.select(*keys, F.when((F.col("n_pos") > 0) & (n_neg > 0), auc).alias("auc"),
-                      F.col("n_pos").cast("long"), n_neg.cast("long").alias("n_neg"))
+    return sums.select(*keys, F.when(n_neg > 0, auc).alias("auc"), "n_pos", n_neg.alias("n_neg"))
 
 
 # ---------------------------------------------------------------- ranking metrics

@@ -183,12 +183,12 @@ def test_auc_with_ties(spark):
 def test_top_k_edges_and_exclusion(spark):
     users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "user_id long, features array<double>")
     items = spark.createDataFrame([(b, [float(b % 3), 1.0]) for b in range(10)], "book_id long, features array<double>")
-    recs = scoring.top_k(users, items, 50, item_block_rows=4, user_block_rows=1)
+    recs = scoring.top_k(users, items, 50, book_rows=4, reader_rows=1)
     assert recs.where("user_id = 1").count() == 10
     order = [r["book_id"] for r in recs.where("user_id = 1").orderBy("pos").collect()]
     assert order == [2, 5, 8, 1, 4, 7, 0, 3, 6, 9]
     seen = spark.createDataFrame([(1, 2), (1, 5), (3, 1)], "user_id long, book_id long")
-    unseen = scoring.top_k(users, items, 3, exclude=seen, item_block_rows=4)
+    unseen = scoring.top_k(users, items, 3, exclude=seen, book_rows=4)
     assert [r["book_id"] for r in unseen.where("user_id = 1").orderBy("pos").collect()] == [8, 1, 4]
     assert scoring.top_k(users.where("user_id = 99"), items, 3).count() == 0
 
