@@ -3,7 +3,7 @@
 Scoring needs every book for every reader. Instead of sending books to each block of
 readers, their factors are written once to the shared folder, and a task maps the files that
 it reads. Workers of one machine then share the pages. Files in a store that cannot be
-mapped are fetched one at a time, so that memory stays within one file in either case.
+mapped are fetched one by one to a nameless local copy and mapped there.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ def matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
 
 
-@lru_cache(maxsize=2)
-def _mapped(path: str, rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of a file."""
+@lru_cache(maxsize=256)
+def map_vectors(path: str, rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a file that ``put_vectors`` wrote."""
     system, name = fs.FileSystem.from_uri(path)
     local = isinstance(system, fs.LocalFileSystem)
     if not local:
@@ -50,6 +50,17 @@ def _mapped(path: str, rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     return data[:8 * rows].view(np.int64), data[8 * rows:].view(np.float64).reshape(rows, width)
 
 
+def put_vectors(folder: str, ids: np.ndarray, vectors: np.ndarray) -> str:
+    """Write ids and vectors to a new file in ``folder`` and return its path."""
+    system, root = fs.FileSystem.from_uri(folder)
+    system.create_dir(root, recursive=True)
+    name = uuid.uuid4().hex
+    with system.open_output_stream(f"{root}/{name}") as out:
+        out.write(np.ascontiguousarray(ids, np.int64))
+        out.write(np.ascontiguousarray(vectors, np.float64))
+    return f"{folder}/{name}"
+
+
 @dataclass(frozen=True)
 class FactorFile:
     """Where the vectors are: for each group, rows ``start`` to ``stop`` of some files, in ascending order of ids."""
@@ -60,7 +71,7 @@ class FactorFile:
     def chunks(self, rows: int, group: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids, vectors and biases of a group, at most ``rows`` at a time, ids ascending."""
         for start, stop, length, width, path in self.pieces.get(group, ()):
-            ids, vectors = _mapped(path, length, width)
+            ids, vectors = map_vectors(path, length, width)
             for at in range(start, stop, rows):
                 piece = slice(at, min(at + rows, stop))
                 yield np.asarray(ids[piece]), np.asarray(vectors[piece, :-1]), np.asarray(vectors[piece, -1])
@@ -95,18 +106,13 @@ def write_factor_file(books: DataFrame, group: str | None = None) -> FactorFile:
         table = pa.Table.from_batches(held)
         groups, ids = table.column("grp").to_numpy(), table.column("book_id").to_numpy()
         vectors = matrix(table.column("vector"))
-        system, root = fs.FileSystem.from_uri(folder)
-        system.create_dir(root, recursive=True)
-        name = uuid.uuid4().hex
-        with system.open_output_stream(f"{root}/{name}") as out:
-            out.write(np.ascontiguousarray(ids))
-            out.write(vectors)
+        path = put_vectors(folder, ids, vectors)
         starts = np.concatenate([[0], np.flatnonzero(np.diff(groups)) + 1])
         n = len(starts)
         return pa.RecordBatch.from_arrays(
             [pa.array(groups[starts]), pa.array(ids[starts]), pa.array(starts.astype(np.int32)),
              pa.array(np.append(starts[1:], len(ids)).astype(np.int32)), pa.array([len(ids)] * n, pa.int32()),
-             pa.array([vectors.shape[1]] * n, pa.int32()), pa.array([f"{folder}/{name}"] * n)],
+             pa.array([vectors.shape[1]] * n, pa.int32()), pa.array([path] * n)],
             names=["grp", "first", "start", "stop", "rows", "width", "path"])
 
     order = ["grp", "book_id"]
