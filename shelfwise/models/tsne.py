@@ -1,22 +1,29 @@
 """t-SNE layouts of factor vectors (van der Maaten and Hinton 2008), kept distributed.
 
 1. Neighbours: each point's K = min(n - 1, 3 * perplexity) nearest points by Euclidean
-   distance, from the blocked top-k scorer (score 2a.b - |b|^2 ranks like -|a - b|^2).
+   distance, from the catalogue scorer (score 2a.b - |b|^2 ranks like -|a - b|^2).
 2. Affinities: each point's Gaussian bandwidth is found by bisection so the entropy of
    its conditional distribution over its K neighbours equals log(perplexity); Arrow
    batches of points are calibrated together with NumPy. P is symmetrised to
-   p_ij = (p_j|i + p_i|j) / (2n) and kept as an edge table.
-3. Optimisation: gradient descent with momentum and gains on KL(P || Q), Student-t
-   output kernel, early exaggeration for the first iterations. Attraction is an edge
-   join and group-by per iteration. Repulsion and the normaliser Z use a grid of cell
-   counts and centroids over the current layout (at most ``grid`` x ``grid`` cells, so
-   the broadcast summary is bounded whatever n is), a flat variant of the tree
-   approximation of van der Maaten (2014). The layout is checkpointed every iteration.
+   p_ij = (p_j|i + p_i|j) / (2n).
+3. Optimisation: gradient descent with momentum and gains on KL(P || Q), Student-t output
+   kernel, early exaggeration for the first iterations. Points lie in blocks, whose affinities
+   and positions are files that tasks map into memory. A round is one Spark job: each task moves
+   the points of a block a few steps and writes their new positions.
+4. Repulsion comes from a lattice over the layout: points give their mass to the nodes around
+   them, one Fourier transform turns the masses into forces, and points read these off between
+   nodes (after Linderman et al. 2019). The lattice has a fixed spacing, so it grows with the
+   layout, and it is renewed in every round. Only its occupied nodes reach the driver; where it
+   would exceed ``MOST_NODES`` a side, the spacing widens.
+
+The same steps run for any number of points; only the size of the blocks changes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,10 +32,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.encoding import fit_index
 from shelfwise.operators.scoring import top_k
-from shelfwise.session import ship_package, shared_dir
+from shelfwise.session import new_work_path, shared_dir, ship_package
+from shelfwise.sources.factor_file import map_vectors, put_vectors
 
-STATE_SCHEMA = "id long, y0 double, y1 double, v0 double, v1 double, g0 double, g1 double"
+SPACING, MOST_NODES, MARGIN = 0.25, 1024, 4
+BLOCK_EDGES = 4_000_000
+NODES = "piece int, x int, y int, mass double, path string, rows int, reach double"
 
 
 def default_perplexity(n: int) -> float:
@@ -71,8 +82,7 @@ def affinities(points: DataFrame, perplexity: float) -> DataFrame:
     queries = points.select(F.col("id").alias("user_id"), F.transform("features", lambda x: x * 2.0).alias("features"),
                             sq.alias("_sq"))
     items = points.select(F.col("id").alias("book_id"), "features", (-sq).alias("bias"))
-    self_pairs = points.select(F.col("id").alias("user_id"), F.col("id").alias("book_id"))
-    near = top_k(queries.select("user_id", "features"), items, k, exclude=self_pairs)
+    near = top_k(queries.select("user_id", "features"), items, k, skip_same_id=True)
     near = near.join(queries.select("user_id", "_sq"), "user_id").select(
         F.col("user_id").alias("i"), F.col("book_id").alias("j"),
         F.greatest(F.col("_sq") - F.col("score"), F.lit(0.0)).alias("d2"), "pos")
@@ -96,108 +106,98 @@ def pca_start(points: DataFrame, scale: float = 1e-4) -> DataFrame:
     factor = F.when(F.col("sd") > 0, F.lit(scale) / F.col("sd")).otherwise(F.lit(scale))
     # ``stats`` is a single-row aggregate.
     return projected.join(F.broadcast(stats)).select(
-        "id", ((F.col("pc")[0] - F.col("m0")) * factor).alias("y0"), ((F.col("pc")[1] - F.col("m1")) * factor).alias("y1"),
-        F.lit(0.0).alias("v0"), F.lit(0.0).alias("v1"), F.lit(1.0).alias("g0"), F.lit(1.0).alias("g1"))
-
-
-def _grid_cells(state: DataFrame, grid: int):
-    """Global layout summary: bounding box and per-cell counts and coordinate sums.
-
-    At most grid x grid rows reach the driver, whatever the number of points.
-    """
-    box = state.agg(F.min("y0"), F.max("y0"), F.min("y1"), F.max("y1")).first()
-    lo0, hi0, lo1, hi1 = box[0], box[1], box[2], box[3]
-    w0 = (hi0 - lo0) / grid or 1e-12
-    w1 = (hi1 - lo1) / grid or 1e-12
-    c0 = F.least(F.floor((F.col("y0") - lo0) / w0), F.lit(grid - 1)).cast("int")
-    c1 = F.least(F.floor((F.col("y1") - lo1) / w1), F.lit(grid - 1)).cast("int")
-    rows = (state.groupBy((c0 * grid + c1).alias("cell"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("y0").alias("s0"), F.sum("y1").alias("s1")).collect())
-    n = np.zeros(grid * grid)
-    s = np.zeros((grid * grid, 2))
-    for r in rows:
-        n[r["cell"]] = r["n"]
-        s[r["cell"]] = (r["s0"], r["s1"])
-    return (lo0, w0, lo1, w1), n, s
-
-
-def _schedule(step: int, exaggeration: float, exaggeration_iterations: int):
-    early = step < exaggeration_iterations
-    return (exaggeration if early else 1.0), (0.5 if early else 0.8)
-
-
-def _round_kernel(first: int, last: int, box, cell_n, cell_s, grid: int, learning_rate: float,
-                  exaggeration: float, exaggeration_iterations: int, min_gain: float = 0.01):
-    lo0, w0, lo1, w1 = box
-
-    def cells_of(y):
-        c0 = np.clip(np.floor((y[:, 0] - lo0) / w0), 0, grid - 1).astype(np.int64)
-        c1 = np.clip(np.floor((y[:, 1] - lo1) / w1), 0, grid - 1).astype(np.int64)
-        return c0 * grid + c1
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pts = pdf[pdf["kind"] == 0].sort_values("id")
-        if pts.empty:
-            return pd.DataFrame(columns=["id", "y0", "y1", "v0", "v1", "g0", "g1"])
-        ids = pts["id"].to_numpy(dtype=np.int64)
-        y = pts[["y0", "y1"]].to_numpy(dtype=np.float64)
-        v = pts[["v0", "v1"]].to_numpy(dtype=np.float64)
-        g = pts[["g0", "g1"]].to_numpy(dtype=np.float64)
-        local = pd.Series(np.arange(len(ids)), index=ids)
-        edges = pdf[pdf["kind"] == 1]
-        ei = local.reindex(edges["id"].to_numpy()).to_numpy().astype(np.int64)
-        ep = edges["p"].to_numpy(dtype=np.float64)
-        ej_local = local.reindex(edges["j"].to_numpy()).to_numpy()
-        remote = pdf[pdf["kind"] == 2].drop_duplicates("j").set_index("j")
-        is_local = ~np.isnan(ej_local)
-        ej_local = np.where(is_local, ej_local, 0).astype(np.int64)
-        far = remote.reindex(edges["j"].to_numpy())[["y0", "y1"]].to_numpy(dtype=np.float64)
-        # Remote density: the global cells minus this block's own round-start points.
-        own = cells_of(y)
-        rem_n = cell_n.copy()
-        rem_s = cell_s.copy()
-        np.subtract.at(rem_n, own, 1.0)
-        np.subtract.at(rem_s, own, y)
-        for step in range(first, last):
-            exag, momentum = _schedule(step, exaggeration, exaggeration_iterations)
-            yj = np.where(is_local[:, None], y[ej_local], far)
-            d = y[ei] - yj
-            q = 1.0 / (1.0 + (d ** 2).sum(axis=1))
-            attr = np.zeros_like(y)
-            np.add.at(attr, ei, (ep * q)[:, None] * d)
-            cn = rem_n.copy()
-            cs = rem_s.copy()
-            mine = cells_of(y)
-            np.add.at(cn, mine, 1.0)
-            np.add.at(cs, mine, y)
-            occupied = cn > 0
-            cn, cents = cn[occupied], cs[occupied] / cn[occupied][:, None]
-            diff = y[:, None, :] - cents[None, :, :]
-            qc = 1.0 / (1.0 + (diff ** 2).sum(axis=2))
-            cc = cents[:, None, :] - cents[None, :, :]
-            z = max(float((cn[:, None] * cn[None, :] / (1.0 + (cc ** 2).sum(axis=2))).sum() - cn.sum()), 1e-12)
-            rep = ((cn[None, :] * qc * qc)[:, :, None] * diff).sum(axis=1) / z
-            grad = 4.0 * (exag * attr - rep)
-            same = np.sign(grad) == np.sign(v)
-            g = np.maximum(np.where(same, g * 0.8, g + 0.2), min_gain)
-            v = momentum * v - learning_rate * g * grad
-            y = y + v
-        return pd.DataFrame({"id": ids, "y0": y[:, 0], "y1": y[:, 1], "v0": v[:, 0], "v1": v[:, 1],
-                             "g0": g[:, 0], "g1": g[:, 1]})
-    return kernel
+        "id", ((F.col("pc")[0] - F.col("m0")) * factor).alias("y0"), ((F.col("pc")[1] - F.col("m1")) * factor).alias("y1"))
+
+
+@dataclass
+class Field:
+    """Repulsive forces on the nodes of a lattice, already divided by the normaliser."""
+
+    spacing: float
+    corner: np.ndarray
+    forces: np.ndarray
+
+    def at(self, y: np.ndarray) -> np.ndarray:
+        node, share = _nodes(y, self.spacing)
+        last = np.array(self.forces.shape[1:]) - 1
+        at = [np.clip(n - self.corner, 0, last) for n in node]
+        return sum(w[:, None] * self.forces[:, a[:, 0], a[:, 1]].T for a, w in zip(at, share))
+
+
+def _nodes(y: np.ndarray, spacing: float) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The four lattice nodes around each point, and its share in each."""
+    low = np.floor(y / spacing).astype(np.int64)
+    part = y / spacing - low
+    corners = [(a, b) for a in (0, 1) for b in (0, 1)]
+    return ([low + corner for corner in corners],
+            [np.where(a, part[:, 0], 1 - part[:, 0]) * np.where(b, part[:, 1], 1 - part[:, 1]) for a, b in corners])
+
+
+def repulsion(x: np.ndarray, y: np.ndarray, mass: np.ndarray, spacing: float) -> Field:
+    """Forces of masses on lattice nodes: sums of d / (1 + |d|^2)^2 over all, by the normaliser Z."""
+    corner = np.array([x.min() - MARGIN, y.min() - MARGIN])
+    shape = (int(x.max() - corner[0]) + MARGIN + 1, int(y.max() - corner[1]) + MARGIN + 1)
+    masses = np.zeros(shape)
+    np.add.at(masses, (x - corner[0], y - corner[1]), mass)
+    double = [2 * n for n in shape]
+    d0, d1 = np.meshgrid(*[np.fft.fftfreq(n, 1 / n) * spacing for n in double], indexing="ij")
+    close = 1 / (1 + d0 ** 2 + d1 ** 2)
+    spread = np.fft.rfft2(masses, double)
+    near, f0, f1 = [np.fft.irfft2(spread * np.fft.rfft2(kernel), double)[:shape[0], :shape[1]]
+                    for kernel in (close, d0 * close ** 2, d1 * close ** 2)]
+    z = max(float((masses * near).sum() - mass.sum()), 1e-12)
+    return Field(spacing, corner, np.stack([f0, f1]) / z)
+
+
+def _moved(number: int, layout: dict[int, tuple[str, int]], edges: tuple[str, int], block: int, field: Field,
+           steps: range, learning_rate: float, exaggeration: float, exaggeration_iterations: int) -> np.ndarray:
+    """Positions, speeds and gains of a block after ``steps``; other blocks' points stay where they are meanwhile."""
+    state = np.array(map_vectors(*layout[number], 6)[1])
+    y, v, g = state[:, :2], state[:, 2:4], state[:, 4:]
+    others, known = map_vectors(*edges, 2)
+    row, p = known[:, 0].astype(np.int64), known[:, 1]
+    theirs, piece = np.empty((len(others), 2)), others // block
+    for k in np.unique(piece):
+        there = piece == k
+        theirs[there] = map_vectors(*layout[k], 6)[1][others[there] % block, :2]
+    own = np.flatnonzero(piece == number)
+    for step in steps:
+        early = step < exaggeration_iterations
+        theirs[own] = y[others[own] % block]
+        d = y[row] - theirs
+        pull = p / (1 + (d ** 2).sum(axis=1))
+        attraction = np.stack([np.bincount(row, pull * d[:, k], len(y)) for k in (0, 1)], axis=1)
+        slope = 4 * ((exaggeration if early else 1.0) * attraction - field.at(y))
+        g[:] = np.maximum(np.where(np.sign(slope) == np.sign(v), g * 0.8, g + 0.2), 0.01)
+        v[:] = (0.5 if early else 0.8) * v - learning_rate * g * slope
+        y += v
+    return state
+
+
+def _summary(number: int, state: np.ndarray, folder: str, spacing: float) -> pd.DataFrame:
+    """Writes a block and returns its file, how far it reaches, and its masses on the lattice."""
+    node, share = _nodes(state[:, :2], spacing)
+    masses = pd.DataFrame(np.concatenate(node), columns=["x", "y"]).assign(mass=np.concatenate(share)).groupby(["x", "y"], as_index=False).sum()
+    path = put_vectors(folder, np.arange(len(state)), state)
+    own = pd.DataFrame({"piece": [number], "x": 0, "y": 0, "mass": 0.0, "path": path, "rows": len(state), "reach": np.abs(state[:, :2]).max()})
+    return pd.concat([own, masses.assign(piece=-1, path=None, rows=0, reach=0.0)])[["piece", "x", "y", "mass", "path", "rows", "reach"]]
+
+
+def _gathered(rows: DataFrame) -> tuple[dict[int, tuple[str, int]], pd.DataFrame, float]:
+    """Files of all blocks, masses of occupied lattice nodes, and the reach of the layout."""
+    found = rows.groupBy("piece", "x", "y").agg(F.sum("mass").alias("mass"), F.max("path").alias("path"), F.max("rows").alias("rows"),
+                                                F.max("reach").alias("reach")).toArrow().to_pandas().sort_values(["piece", "x", "y"])
+    files = found[found.piece >= 0]
+    return ({int(r.piece): (r.path, int(r.rows)) for r in files.itertuples()}, found[found.piece < 0], float(files.reach.max()))
 
 
 def tsne(points: DataFrame, perplexity: float | None = None, learning_rate: float = 50.0, iterations: int = 300,
-         exaggeration: float = 12.0, exaggeration_iterations: int = 100, grid: int = 32,
-         local_steps: int = 50, block_points: int = 4096) -> DataFrame:
+         exaggeration: float = 12.0, exaggeration_iterations: int = 100, local_steps: int = 4) -> DataFrame:
     """2-D layout of (id, features) points. Output: id, x, y.
 
-    Points are hashed into blocks of about ``block_points``. Each round, one task per
-    block runs ``local_steps`` gradient steps: its own points move live, neighbours in
-    other blocks keep their round-start positions, and the density of other blocks comes
-    from the global grid summary. With a single block this is plain synchronous t-SNE;
-    with many, it is the bulk-synchronous scheme used for parallel SGD, synchronised
-    once per round.
+    Every task takes a block of points ``local_steps`` steps further in each round. Points of
+    one block see each other move; others, and the repulsion, are renewed after each round.
+    Fewer than three points all lie at 0.
     """
     spark = points.sparkSession
     shared_dir(spark)
@@ -207,31 +207,44 @@ def tsne(points: DataFrame, perplexity: float | None = None, learning_rate: floa
     if n < 3:
         return points.select("id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
     perplexity = min(perplexity or default_perplexity(n), (n - 1) / 3.0)
-    blocks = max(1, math.ceil(n / block_points))
-
-    def blk(col):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(blocks)).cast("int")
-
-    edges = (affinities(points, perplexity).withColumn("blk", blk("i")).withColumn("bj", blk("j"))
-             .checkpoint(eager=True))
-    state = pca_start(points).checkpoint(eager=True)
-    step = 0
-    while step < iterations:
-        last = min(iterations, step + local_steps)
-        box, cell_n, cell_s = _grid_cells(state, grid)
-        with_blk = state.withColumn("blk", blk("id"))
-        own = with_blk.select(F.lit(0).alias("kind"), "blk", "id", F.lit(None).cast("long").alias("j"),
-                              F.lit(None).cast("double").alias("p"), "y0", "y1", "v0", "v1", "g0", "g1")
-        edge_rows = edges.select(F.lit(1).alias("kind"), "blk", F.col("i").alias("id"), "j", "p",
-                                 *[F.lit(None).cast("double").alias(c) for c in ("y0", "y1", "v0", "v1", "g0", "g1")])
-        remote = (edges.where(F.col("blk") != F.col("bj")).select("blk", "j").distinct()
-                  .join(state.select(F.col("id").alias("j"), "y0", "y1"), "j")
-                  .select(F.lit(2).alias("kind"), "blk", F.lit(None).cast("long").alias("id"), "j",
-                          F.lit(None).cast("double").alias("p"), "y0", "y1",
-                          *[F.lit(None).cast("double").alias(c) for c in ("v0", "v1", "g0", "g1")]))
-        kernel = _round_kernel(step, last, box, cell_n, cell_s, grid, learning_rate, exaggeration,
-                               exaggeration_iterations)
-        state = (own.unionByName(edge_rows).unionByName(remote).groupBy("blk")
-                 .applyInPandas(kernel, STATE_SCHEMA).checkpoint(eager=True))
-        step = last
-    return state.select("id", F.col("y0").alias("x"), F.col("y1").alias("y"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    block = max(1, min(math.ceil(n / tasks), int(BLOCK_EDGES / (6 * perplexity))))
+    blocks, folder = math.ceil(n / block), new_work_path(spark, "tsne")
+    places = fit_index(points, "id", "place").checkpoint(eager=True)
+    numbered = points.join(places, "id").select(F.col("place").cast("long").alias("id"), "features").checkpoint(eager=True)
+
+    def write_edges(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["i", "j"])
+        path = put_vectors(f"{folder}/edges", rows["j"].to_numpy(), np.stack([rows["i"] % block, rows["p"]], axis=1))
+        return pd.DataFrame({"piece": [int(key[0])], "path": [path], "rows": [len(rows)]})
+
+    def write_start(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        state = np.zeros((len(rows), 6))
+        state[rows["id"] % block, :2] = rows[["y0", "y1"]]
+        state[:, 4:] = 1.0
+        return _summary(int(key[0]), state, f"{folder}/start", SPACING)
+
+    edges = {r.piece: (r.path, r.rows) for r in affinities(numbered, perplexity).groupBy(F.floor(F.col("i") / block).alias("piece"))
+             .applyInPandas(write_edges, "piece int, path string, rows int").collect()}
+    layout, masses, reach = _gathered(pca_start(numbered).groupBy(F.floor(F.col("id") / block).alias("piece")).applyInPandas(write_start, NODES))
+    spacing = SPACING
+    for first in range(0, iterations, local_steps):
+        steps = range(first, min(first + local_steps, iterations))
+        field = spark.sparkContext.broadcast(repulsion(*[masses[c].to_numpy() for c in ("x", "y", "mass")], spacing))
+        spacing = max(SPACING, 2 * reach / MOST_NODES)
+
+        def move(batches: Iterator[pd.DataFrame], now=layout, wide=spacing) -> Iterator[pd.DataFrame]:
+            for number in (k for batch in batches for k in batch["id"]):
+                state = _moved(number, now, edges[number], block, field.value, steps, learning_rate, exaggeration, exaggeration_iterations)
+                yield _summary(number, state, f"{folder}/{steps.start}", wide)
+
+        layout, masses, reach = _gathered(spark.range(0, blocks, 1, blocks).mapInPandas(move, NODES))
+        field.unpersist()
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number in (k for batch in batches for k in batch["id"]):
+            y = map_vectors(*layout[number], 6)[1]
+            yield pd.DataFrame({"place": number * block + np.arange(len(y)), "x": y[:, 0], "y": y[:, 1]})
+
+    done = spark.range(0, blocks, 1, blocks).mapInPandas(read, "place long, x double, y double")
+    return done.join(places, "place").select("id", "x", "y")

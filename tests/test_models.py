@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from planted import planted_events
 from shelfwise.models.als import als_fit
-from shelfwise.models.tsne import tsne
+from shelfwise.models.tsne import _nodes, repulsion, tsne
 from shelfwise.operators import neighbors, scoring, splits
 from shelfwise.plans import ingest
 from shelfwise.plans.models import evaluate_warp, evaluate_warp_outputs, fit_warp_on_split
@@ -94,20 +94,32 @@ def test_warp_evaluates_written_splits_without_test_readers(spark, planted_split
     assert value["auc_val"] is not None and value["auc_test"] is None
 
 
-def test_tsne_keeps_planted_clusters_apart(spark):
+@pytest.mark.parametrize("n", [400, 6000])
+def test_tsne_keeps_planted_clusters_apart(spark, n):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(4, 20)) * 4.0
-    rows = [(i, (centres[i % 4] + rng.normal(size=20) * 0.3).tolist()) for i in range(400)]
+    rows = [(i * 3, (centres[i % 4] + rng.normal(size=20) * 0.3).tolist()) for i in range(n)]
     points = spark.createDataFrame(rows, "id long, features array<double>")
     layout = {r["id"]: (r["x"], r["y"]) for r in tsne(points, iterations=250).collect()}
-    xy = np.array([layout[i] for i in range(400)])
-    label = np.arange(400) % 4
+    xy = np.array([layout[i * 3] for i in range(n)])
+    label = np.arange(n) % 4
     centroids = np.stack([xy[label == c].mean(axis=0) for c in range(4)])
     spread = np.mean([np.linalg.norm(xy[label == c] - centroids[c], axis=1).mean() for c in range(4)])
     gaps = [np.linalg.norm(centroids[a] - centroids[b]) for a in range(4) for b in range(a + 1, 4)]
     assert min(gaps) > 2 * spread
 
 
+@pytest.mark.parametrize("spacing, error", [(0.25, 0.1), (0.0625, 0.01)])
+def test_tsne_repulsion_nears_the_sum_over_all_pairs(spacing, error):
+    y = np.random.default_rng(5).normal(size=(300, 2)) * 6
+    node, share = _nodes(y, spacing)
+    got = repulsion(*np.concatenate(node).T, np.concatenate(share), spacing).at(y)
+    d = y[:, None] - y[None]
+    close = 1 / (1 + (d ** 2).sum(axis=2))
+    expected = (d * close[..., None] ** 2).sum(axis=1) / (close.sum() - len(y))
+    assert np.abs(got - expected).max() < error * np.abs(expected).max()
+
+
 def test_approximate_neighbours_recall(spark, sf001):
     factors = ingest.latest_item_factors(spark, sf001).checkpoint(eager=True)
     exact = neighbors.item_neighbors_exact(factors)
