@@ -92,14 +92,14 @@ def _slack(scores: np.ndarray) -> float:
     return 1e-11 * (1.0 + (np.abs(finite).max() if len(finite) else 0.0))
 
 
-class _Pairs:
+class ReaderBooks:
     """(reader, book) pairs of a block, by book, so that each chunk of books finds its own."""
 
     def __init__(self, lists: pa.Array):
         sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         books = lists.flatten().to_numpy(zero_copy_only=False)
-        order = np.argsort(books, kind="stable")
-        self.rows, self.books = np.repeat(np.arange(len(lists)), sizes)[order], books[order]
+        self.order = np.argsort(books, kind="stable")
+        self.rows, self.books = np.repeat(np.arange(len(lists)), sizes)[self.order], books[self.order]
 
     def within(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number, reader and place in ``ids`` of the pairs whose book is there."""
@@ -109,7 +109,8 @@ class _Pairs:
         return first + there, self.rows[first:last][there], at[there]
 
 
-def _best(vectors: np.ndarray, chunks: Iterator, k: int, cosine: bool, left_out: _Pairs) -> tuple[np.ndarray, ...]:
+def _best(vectors: np.ndarray, chunks: Iterator, k: int, cosine: bool, left_out: ReaderBooks,
+          decimals: int | None = None) -> tuple[np.ndarray, ...]:
     """Reader, position, book and score of each reader's ``k`` best books.
 
     A matrix product finds the few books that may be among the best so far, and only these are
@@ -126,13 +127,14 @@ def _best(vectors: np.ndarray, chunks: Iterator, k: int, cosine: bool, left_out:
             rough += bias
         _, seen, at = left_out.within(ids)
         rough[seen, at] = -np.inf
-        slack = _slack(rough)
+        slack = _slack(rough) + (0 if decimals is None else 10.0 ** -decimals)
         maybe = rough > least[:, None] - slack
         if k < len(ids) and maybe.sum() > 4 * k * len(vectors):
             maybe &= rough > np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k, None] - 2 * slack
         r, c = np.nonzero(maybe)
         exact = _exact(vectors, factors, r, c)
         exact = exact / (own[r] * sizes[c]) if cosine else exact + bias[c]
+        exact = exact if decimals is None else np.round(exact, decimals) + 0.0
         row, book, score = np.append(row, r), np.append(book, ids[c]), np.append(score, exact)
         order = np.lexsort((book, -score, row))
         row, book, score = row[order], book[order], score[order]
@@ -144,20 +146,20 @@ def _best(vectors: np.ndarray, chunks: Iterator, k: int, cosine: bool, left_out:
     return row, np.arange(len(row)) - np.searchsorted(row, row) + 1, book, score
 
 
-def _dealt(readers: DataFrame) -> DataFrame:
+def dealt(readers: DataFrame) -> DataFrame:
     """``readers`` over all tasks: few bytes, but much work for each."""
     return readers.repartition(int(readers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
 
 
 def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None, metric: str = "dot",
-          group_col: str | None = None, skip_same_id: bool = False, reader_rows: int = READER_ROWS,
-          book_rows: int = BOOK_ROWS) -> DataFrame:
+          group_col: str | None = None, skip_same_id: bool = False, decimals: int | None = None,
+          reader_rows: int = READER_ROWS, book_rows: int = BOOK_ROWS) -> DataFrame:
     """Each reader's ``k`` best books: (user_id, pos, book_id, score).
 
     Order is score descending, then book_id ascending. ``exclude`` holds (user_id, book_id)
     pairs that may not be recommended; a reader's pairs travel as one list, which the
-    catalogue bounds. ``skip_same_id`` drops pairs whose two ids are equal. A ``k`` above the
-    catalogue returns all of it. Readers absent from ``users`` get no rows.
+    catalogue bounds. ``skip_same_id`` drops pairs whose two ids are equal. Scores are rounded to
+    ``decimals`` before they are ranked. A ``k`` above the catalogue returns all of it. Readers absent from ``users`` get no rows.
     ``metric='cosine'`` scores a.b / (|a| |b|) instead of the dot product plus bias. With
     ``group_col`` (an integer) on both sides, readers are only scored against books of the
     same group; a reader may sit in several groups, a book in one.
@@ -175,7 +177,7 @@ def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None
                                "user_id", "left")
     if skip_same_id:
         readers = readers.withColumn("seen", F.array_append(F.coalesce("seen", F.array().cast("array<bigint>")), F.col("user_id")))
-    ordered = _dealt(readers).sortWithinPartitions("grp") if group_col else _dealt(readers)
+    ordered = dealt(readers).sortWithinPartitions("grp") if group_col else dealt(readers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +187,7 @@ def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None
                 for at in range(first, last, reader_rows):
                     block = batch.slice(at, min(reader_rows, last - at))
                     row, place, book, score = _best(matrix(block.column("features")), books.chunks(book_rows, groups[first]),
-                                                    k, metric == "cosine", _Pairs(block.column("seen")))
+                                                    k, metric == "cosine", ReaderBooks(block.column("seen")), decimals)
                     yield pa.RecordBatch.from_arrays(
                         [block.column("user_id").take(pa.array(row)), pa.array(place.astype(np.int32)), pa.array(book), pa.array(score)],
                         names=["user_id", "pos", "book_id", "score"])
@@ -199,7 +201,7 @@ def top_k(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None
 
 # ---------------------------------------------------------------- AUC by rank sums
 
-def _below(vectors: np.ndarray, books: FactorFile, book_rows: int, positives: _Pairs) -> tuple[np.ndarray, np.ndarray]:
+def _below(vectors: np.ndarray, books: FactorFile, book_rows: int, positives: ReaderBooks) -> tuple[np.ndarray, np.ndarray]:
     """For each reader the positives among ``books``, and the sum of how many books score below each of them.
 
     A book with an equal score counts one half. The first pass over the files scores the
@@ -240,13 +242,13 @@ def user_auc(users: DataFrame, items: DataFrame, positives: DataFrame, group_col
     books = write_factor_file(items)
     grp = F.col(group_col).cast("string") if group_col else F.lit("")
     sets = positives.groupBy("user_id", grp.alias("grp")).agg(F.collect_set(F.col("book_id").cast("long")).alias("books"))
-    readers = _dealt(users.select("user_id", F.col("features").cast("array<double>").alias("features")).join(sets, "user_id"))
+    readers = dealt(users.select("user_id", F.col("features").cast("array<double>").alias("features")).join(sets, "user_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), reader_rows):
                 block = batch.slice(at, reader_rows)
-                found, below = _below(matrix(block.column("features")), books, book_rows, _Pairs(block.column("books")))
+                found, below = _below(matrix(block.column("features")), books, book_rows, ReaderBooks(block.column("books")))
                 yield pa.RecordBatch.from_arrays([block.column("user_id"), block.column("grp"), pa.array(below), pa.array(found)],
                                                  names=["user_id", "grp", "below", "n_pos"])
 

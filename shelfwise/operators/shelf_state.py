@@ -10,7 +10,7 @@ keeps a hot reader's repeats from reaching one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EVENT_COLUMNS = ["user_id", "book_id", "is_read", "rating", "is_reviewed", "updated_at", "ingested_at"]
@@ -38,6 +38,27 @@ def shelf_state_as_of(events: DataFrame, as_of) -> DataFrame:
     return current_shelf_state(events.where((F.col("updated_at") <= t) & (F.col("ingested_at") <= t)))
 
 
+def shelf_history(events: DataFrame) -> DataFrame:
+    """Every state of a reader's book with the time it held: ``valid_from`` to ``valid_to``.
+
+    Rows take their place by ``updated_at``, however late they arrive; of several with the same
+    time the one that ``current_shelf_state`` prefers counts. Successive equal states are one
+    interval, and a state that comes back begins a new one. The current state has no
+    ``valid_to``. Rows without a reader or a book are left out.
+    """
+    state = ["is_read", "rating", "is_reviewed"]
+    known = events.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+    moments = known.groupBy("user_id", "book_id", "updated_at").agg(F.max(state_key()).alias("_s")).select(
+        "user_id", "book_id", "updated_at", *[F.col(f"_s.{c}").alias(c) for c in state])
+    in_time = Window.partitionBy("user_id", "book_id").orderBy("updated_at")
+    same = F.lag(F.lit(True)).over(in_time).isNotNull()
+    for column in state:
+        same = same & F.col(column).eqNullSafe(F.lag(column).over(in_time))
+    starts = moments.withColumn("_same", same).where(~F.col("_same"))
+    return starts.select("user_id", "book_id", *state, F.col("updated_at").alias("valid_from"),
+                         F.lead("updated_at").over(in_time).alias("valid_to"))
+
+
 def upsert_shelf_state(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of events into a current-state table.
 

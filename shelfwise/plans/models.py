@@ -15,13 +15,14 @@ from shelfwise.models.als import factor_table
 from shelfwise.models.tsne import tsne as run_tsne
 from shelfwise.models.warp import warp_fit as fit_warp
 from shelfwise.operators import encoding, item_map, neighbors, scoring, splits
+from shelfwise.operators.fold_in import fold_in
 from shelfwise.plans import ingest, reports
 from shelfwise.plans.ingest import _LATEST, latest_item_factors
 from shelfwise.plans.split_job import write_splits
 from shelfwise.session import ensure_runtime_conf, new_work_path
 from shelfwise.sources.factor_lines import factor_line
 from shelfwise.sources.storage import write_parquet_atomic, write_text_atomic
-from shelfwise.sources.tables import SPLIT_ROWS
+from shelfwise.sources.tables import SPLIT_ROWS, read_table
 
 ALS_PARAMS = dict(rank=20, max_iter=15, reg_param=0.01, seed=1)
 TOP_K = 500
@@ -98,6 +99,59 @@ def als_recommend_all(spark, base_dir):
                          new_work_path(spark, "als_recommendations"))
 
 
+def fold_in_recommend(spark, base_dir, k: int = 10):
+    """The k best unshelved books of every reader with a rated book, from exported book factors alone."""
+    factors = latest_item_factors(spark, base_dir)
+    state = reports.current_shelf_state(spark, base_dir)
+    readers = fold_in(reports.engaged_rows(spark, base_dir), factors)
+    return scoring.top_k(readers, factors, k, exclude=state.select("user_id", "book_id"), decimals=6)
+
+
+def tune_als(spark: SparkSession, train_path: str, val_path: str, test_path: str, ranks: tuple[int, ...] = (10, 20),
+             reg_params: tuple[float, ...] = (0.01, 0.1), **params) -> DataFrame:
+    """Validation RMSE of the rating model for each rank and regulariser, and the test RMSE of the best one.
+
+    Output: rank, reg_param, rmse_val, scored_pairs, chosen, rmse_test (null for all others).
+    """
+    train, val, test = [read_split(spark, path) for path in (train_path, val_path, test_path)]
+
+    def error(model: tuple[DataFrame, DataFrame], rows: DataFrame):
+        return scoring.rmse(scoring.join_predictions(scoring.predict_ratings(rows, *model), rows)).first()
+
+    tried = []
+    for rank in sorted(ranks):
+        for reg_param in sorted(reg_params):
+            model = fit_als(train, **{**ALS_PARAMS, **params, "rank": rank, "reg_param": reg_param})
+            tried.append((rank, reg_param, error(model, val), model))
+    scored = [t for t in tried if t[2].rmse is not None]
+    best = min(scored, key=lambda t: (t[2].rmse, t[0], t[1]), default=None)
+    rows = [(rank, reg_param, found.rmse, found.n_scored, best is not None and model is best[3],
+             error(model, test).rmse if best is not None and model is best[3] else None)
+            for rank, reg_param, found, model in tried]
+    return spark.createDataFrame(rows, "rank int, reg_param double, rmse_val double, scored_pairs long, chosen boolean, rmse_test double")
+
+
+def als_tune(spark, base_dir):
+    """Rank and regulariser chosen on a split of every active reader."""
+    ensure_runtime_conf(spark)
+    paths = write_splits(spark, base_dir, new_work_path(spark, "split"), fraction=1.0)
+    return tune_als(spark, paths["train"], paths["val"], paths["test"])
+
+
+def served_vs_model_overlap(spark, base_dir):
+    """Share of each logged list that the rating model, fitted on all active readers, would still recommend."""
+    users, books = fit_als(reports.active_user_rows(spark, base_dir), **ALS_PARAMS)
+    served = read_table(spark, base_dir, "served_recs").select("run_id", "user_id", "book_id").distinct()
+    lists = served.groupBy("run_id", "user_id").agg(F.count("*").alias("n_served")).checkpoint(eager=True)
+    longest = lists.agg(F.max("n_served")).first()[0] or 1
+    best = scoring.top_k(users.join(lists.select("user_id").distinct(), "user_id", "left_semi"), books, longest)
+    shared = (served.join(lists, ["run_id", "user_id"]).join(best, ["user_id", "book_id"])
+              .where(F.col("pos") <= F.col("n_served")).groupBy("run_id", "user_id").agg(F.count("*").alias("hits")))
+    n_shared = F.when(F.col("known"), F.coalesce("hits", F.lit(0)))
+    return (lists.join(users.select("user_id", F.lit(True).alias("known")), "user_id", "left").join(shared, ["run_id", "user_id"], "left")
+            .select("run_id", "user_id", "n_served", n_shared.alias("n_shared"), (n_shared / F.col("n_served")).alias("overlap")))
+
+
 def export_factors(spark: SparkSession, train_path: str, out_path: str, **params) -> DataFrame:
     """Write the model's book factors as text lines ``[book_id, [f0, ...]]``."""
     _, books = fit_als(read_split(spark, train_path), **{**ALS_PARAMS, **params})
@@ -170,6 +224,59 @@ def warp_fit(spark, base_dir):
                                       "bias")))
 
 
+def warp_by_id(split_rows: DataFrame, **params) -> tuple[DataFrame, DataFrame]:
+    """WARP factors of readers (user_id, features) and books (book_id, features, bias) under their own ids."""
+    _, users, books = fit_warp_on_split(split_rows, **params)
+    train = split_rows.where(F.col("split") == "train")
+    return (users.join(encoding.fit_index(train, "user_id", "user_idx"), "user_idx").select("user_id", "features"),
+            books.join(encoding.fit_index(train, "book_id", "book_idx"), "book_idx").select("book_id", "features", "bias"))
+
+
+def warp_recommend_all(spark, base_dir, k: int = TOP_K):
+    """Write the k best training books under WARP for every val and test reader, as ``als_recommend_all`` does."""
+    rows = reports.split_rows(spark, base_dir)
+    users, books = warp_by_id(rows)
+    evaluated = rows.where(F.col("split") != "train").select("user_id").distinct()
+    out = new_work_path(spark, "warp_recommendations")
+    best = scoring.top_k(users.join(evaluated, "user_id", "left_semi"), books, k)
+    write_parquet_atomic(best.withColumn("score", F.col("score").cast("float")), out)
+    return spark.read.parquet(out)
+
+
+def popularity_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Factors whose score is a book's number of training readers, the same for everyone."""
+    readers = train.select("user_id").distinct().withColumn("features", F.array(F.lit(1.0)))
+    return readers, train.groupBy("book_id").agg(F.array(F.count_distinct("user_id").cast("double")).alias("features"))
+
+
+def compare_models(spark: SparkSession, train_path: str, val_path: str, test_path: str) -> DataFrame:
+    """How well the rating model, WARP and popularity rank test readers' held-out books: (model, metric, value, n_users).
+
+    All are fitted on the same train rows and rank all training books. ``auc`` is the mean over
+    readers of ``scoring.user_auc``, ``precision_at_10`` that of hits among the first ten by ten,
+    ``map`` that of the average precision of the first 500. Test books that no training reader
+    has are left out, and readers with only such books. Without readers, values are null.
+    """
+    train, val, test = [read_split(spark, path).withColumn("split", F.lit(name))
+                        for path, name in zip((train_path, val_path, test_path), splits.SPLITS)]
+    rows = train.unionByName(val).unionByName(test)
+    relevant = splits.warm_split(rows).where("split = 'test'").select("user_id", "book_id").distinct().checkpoint(eager=True)
+    truth = relevant.groupBy("user_id").agg(F.collect_set("book_id").alias("relevant"))
+    metrics, schema = ("auc", "precision_at_10", "map"), "model string, metric string, value double, n_users long"
+    fits = {"als": lambda: fit_als(train, **ALS_PARAMS), "warp": lambda: warp_by_id(rows), "popularity": lambda: popularity_model(train)}
+    if relevant.isEmpty():
+        return spark.createDataFrame([(model, metric, None, 0) for model in fits for metric in metrics], schema)
+    found = []
+    for model, fit in fits.items():
+        users, books = fit()
+        readers = users.join(truth.select("user_id"), "user_id", "left_semi")
+        auc = scoring.user_auc(readers, books, relevant).agg(F.avg("auc").alias("value"), F.count("auc").alias("n")).first()
+        lists = scoring.ranking_metrics(scoring.top_k(readers, books, TOP_K), truth, 10).agg(
+            F.avg("precision").alias("precision"), F.avg("ap").alias("ap"), F.count("*").alias("n")).first()
+        found += [(model, "auc", auc.value, auc.n), (model, "precision_at_10", lists.precision, lists.n), (model, "map", lists.ap, lists.n)]
+    return spark.createDataFrame(found, schema)
+
+
 def evaluate_warp(matrices: DataFrame, users: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
     """Mean per-reader AUC on train, val and test, and test precision@k, as (metric, value).
 

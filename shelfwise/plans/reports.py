@@ -19,6 +19,8 @@ from shelfwise.operators import splits
 from shelfwise.operators.baselines import popularity_top_k as popularity_top_k_op
 from shelfwise.operators.shelf_state import current_shelf_state as current_state_op
 from shelfwise.operators.shelf_state import engaged_rows as engaged_op
+from shelfwise.operators.co_reading import books_read_together as read_together_op
+from shelfwise.operators.shelf_state import shelf_history as history_op
 from shelfwise.operators.shelf_state import shelf_state_as_of as as_of_op
 from shelfwise.plans.sql_parts import (ENGAGED_ONLY, SPLIT_CTES, STATE_ONLY, WARM_CTES, q, u, with_ctes,
                                        CURRENT_STATE, ENGAGED, ACTIVE, SAMPLED, COHORTS, HOLDOUT)
@@ -78,6 +80,36 @@ SHELF_STATE_AS_OF_SQL = STATE_ONLY.replace(
     f"AND ingested_at <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' AND") + " SELECT * FROM current_state"
 
 
+def shelf_history(spark, base_dir):
+    return history_op(_events(spark, base_dir))
+
+
+SHELF_HISTORY_SQL = """WITH moments AS (
+  SELECT * FROM shelf_events WHERE user_id IS NOT NULL AND book_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, book_id, updated_at ORDER BY ingested_at DESC,
+    rating DESC NULLS LAST, is_read DESC NULLS LAST, is_reviewed DESC NULLS LAST) = 1),
+starts AS (
+  SELECT * FROM moments WINDOW w AS (PARTITION BY user_id, book_id ORDER BY updated_at)
+  QUALIFY row_number() OVER w = 1 OR lag(is_read) OVER w IS DISTINCT FROM is_read
+    OR lag(rating) OVER w IS DISTINCT FROM rating OR lag(is_reviewed) OVER w IS DISTINCT FROM is_reviewed)
+SELECT user_id, book_id, is_read, rating, is_reviewed, updated_at AS valid_from,
+  lead(updated_at) OVER (PARTITION BY user_id, book_id ORDER BY updated_at) AS valid_to FROM starts"""
+
+
+def books_read_together(spark, base_dir):
+    return read_together_op(_engaged(spark, base_dir))
+
+
+BOOKS_READ_TOGETHER_SQL = ENGAGED_ONLY + """,
+n AS (SELECT book_id, count(*) AS n FROM engaged GROUP BY book_id),
+common AS (SELECT a.book_id, b.book_id AS other_id, count(*) AS n_common
+  FROM engaged a JOIN engaged b ON a.user_id = b.user_id AND a.book_id <> b.book_id GROUP BY ALL HAVING count(*) >= 2),
+scored AS (SELECT c.*, n_common / (x.n + y.n - n_common) AS jaccard
+  FROM common c JOIN n x ON x.book_id = c.book_id JOIN n y ON y.book_id = c.other_id)
+SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY jaccard DESC, other_id)::INTEGER AS rank,
+  other_id, n_common, jaccard FROM scored QUALIFY rank <= 10"""
+
+
 def user_activity(spark, base_dir):
     return splits.user_activity(_engaged(spark, base_dir))
 
@@ -204,6 +236,20 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY popularity
 SELECT user_id, pos::INTEGER AS pos, book_id, popularity FROM ranked WHERE pos <= 10"""
 
 
+def split_summary_by_time(spark, base_dir):
+    """``split_summary`` where readers' latest books are held out, not those with high ids."""
+    shared_dir(spark)
+    return splits.split_summary(holdout_by_time(spark, base_dir).checkpoint(eager=True))
+
+
+SPLIT_SUMMARY_BY_TIME_SQL = "WITH split_rows AS (" + HOLDOUT_BY_TIME_SQL + """),
+names(split) AS (VALUES ('train'), ('val'), ('test')),
+books AS (SELECT DISTINCT book_id FROM split_rows WHERE split = 'train')
+SELECT n.split, count(s.user_id) AS n_rows, count(DISTINCT s.user_id) AS n_users, count(DISTINCT s.book_id) AS n_books,
+  count(s.user_id) FILTER (s.book_id NOT IN (SELECT book_id FROM books)) AS n_cold_rows
+FROM names n LEFT JOIN split_rows s USING (split) GROUP BY n.split"""
+
+
 # ---------------------------------------------------------------- data quality
 
 def check_shelf_events(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
