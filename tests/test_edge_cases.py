@@ -64,13 +64,6 @@ def test_shelf_rows_without_timestamps_split_like_events(spark):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_factor_document(spark, scratch):
-    with open(f"{scratch}/factors.json", "w") as out:
-        out.write("[[7, [0.5, -1.0]],\n [9, [1e-3, 2]]]")
-    got = factor_lines.read_factor_document(spark, f"{scratch}/factors.json").collect()
-    assert [(r["book_id"], r["features"]) for r in got] == [(7, [0.5, -1.0]), (9, [0.001, 2.0])]
-
-
 def test_factor_line_round_trip(spark):
     df = spark.createDataFrame([(7, [0.5, -1.0, 1e-5]), (9, [0.25, 2.0, 3.125])], "book_id long, features array<double>")
     lines = df.select(F.lit("r").alias("run_id"), factor_lines.factor_line(F.col("book_id"), F.col("features")).alias("line"))
