@@ -171,7 +171,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -
     texts match nothing. The benchmark's windows are looked up in blocks of
     ``BLOCK_WINDOWS``, the most that is ever broadcast.
     """
-    items = benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", "text")
+    items = stored(benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", "text"))
     asked = stored(template_windows(items, "item"))
     sizes = asked.groupBy("item").agg(F.countDistinct("at").alias("windows"), F.max(F.col("at") + F.col("length")).alias("words"))
     blocks = -(-asked.count() // BLOCK_WINDOWS)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import WORD, documents, numbered
+from shelfwise.llm.rows import WORD, documents, keyed, numbered
 
 RANGES = 4096
 
@@ -51,8 +51,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     """How often each row of ``docs`` (doc_id, text, source) enters the mix.
 
     Returns one row per input row: ``row``, ``doc_id``, ``size`` in words, ``source_size``,
-    ``target`` (its source's), ``copies`` (0 to ``passes``) and ``taken`` (copies times
-    size). A document is taken if more than half of it lies before the cut, so a source
+    ``target`` (its source's), ``taken`` (copies times size) and ``copies`` (0 to
+    ``passes``). A document is taken if more than half of it lies before the cut, so a source
     misses its target by at most half a document. Null sources form a source of their own;
     documents without words, and sources of such, are taken once. Reruns agree.
     """
@@ -76,14 +76,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     copies = rounds + (middle < F.col("target") - rounds * F.col("source_size")).cast("int")
     return (placed.withColumn("copies", F.when((F.col("size") == 0) | (F.col("source_size") == 0), 1)
                               .otherwise(F.least(copies, F.lit(passes))).cast("int"))
-            .select("row", "doc_id", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select("row", "doc_id", "size", "source_size", "target",
+                    (F.col("copies") * F.col("size")).alias("taken"), "copies"))
 
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """``docs`` as the mix takes them: a row for each copy, numbered from 0 in ``epoch`` (replaced if there is one)."""
     taken = mix_sources(docs, **how).where("copies > 0").select(F.col("row").alias("__row"), F.col("copies").alias("__copies"))
-    every = docs.select(F.monotonically_increasing_id().alias("__row"), "*").join(taken, "__row")
+    every = keyed(docs, "__row", "*").join(taken, "__row")
     return (every.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
             .drop("__row", "__copies"))
 
