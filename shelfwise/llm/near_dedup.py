@@ -5,31 +5,32 @@ documents that are similar enough share shingles among the first few of each, it
 Where the shingles of a prefix are frequent, and so promise many candidates, the prefix is
 lengthened, and correspondingly more of it must be shared before two texts are compared.
 
+How much of a prefix counts depends on the size of the partner: two large sets must share
+more than a large and a small one. So copies with many edits of their own, whose prefixes
+hold little else than these rare edits, do not meet each other.
+
 Documents with the same set of shingles are joined as one. Large groups of near copies are
-not compared pair by pair: in a few turns, all documents that share a shingle are compared
-with one of them, and what hangs together after that only meets other groups. That one is
-the document whose shingles are the most common: of many edited copies, the least edited,
-which is similar to most others even where these differ too much from each other.
+not compared pair by pair: first, all documents that share a shingle are compared with one
+of them, and what hangs together after that only meets other groups. That one is the
+document whose shingles are the most common: of many edited copies, the least edited.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
+from shelfwise.llm.counters import STEPS, Counters, count_keys
 from shelfwise.llm.rows import documents, numbered, restrict, stored
 from shelfwise.llm.words import LOWER, Spans, mix, shingles, slices, word_spans
 from shelfwise.session import ship_package
 
-COUNTERS = 1 << 20
-COUNTER_PARTS = 16
-HUB_TURNS = 3
+SLOT_BYTES = 64  # one counter for so many bytes of text
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -47,87 +48,65 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray,
         yield first, hashes[new], np.bincount(rows[new], minlength=n_rows)
 
 
-def _summed_table(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Sum over all tasks of the table of ``COUNTERS`` numbers that ``count`` makes of a task's rows."""
-    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = np.split(count(batches), COUNTER_PARTS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()),
-                                          pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
-
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(c, np.int64) for c in parts["counts"]], axis=0)
-        return pd.DataFrame({"part": parts["part"].iloc[:1], "counts": [total.tobytes()]})
-
-    schema = "part int, counts binary"
-    summed = rows.mapInArrow(part, schema).groupBy("part").applyInPandas(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(summed, key=lambda r: r["part"])]
-                          or [np.zeros(COUNTERS, np.int64)])
-
-
-def shingle_counters(rows: DataFrame, words: int) -> np.ndarray:
-    """Number of documents by shingle hash modulo ``COUNTERS``: a table of fixed size over all of ``rows``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, hashes, _ in shingle_sets(batch.column(0), words):
-                total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        return total
-
-    return _summed_table(rows.select("text"), count)
-
+def shingle_counters(rows: DataFrame, words: int) -> Counters:
+    """In how many of ``rows`` each shingle occurs, about."""
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, hashes, _ in shingle_sets(batch.column(0), words):
+            yield hashes
 
-def _slots(rows: pa.Array) -> np.ndarray:
-    return (mix(rows.to_numpy().astype(np.uint64)) % np.uint64(COUNTERS)).astype(np.int64)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return count_keys(rows.select("text"), keys, size // SLOT_BYTES)
 
 
 def texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts of those ``rows`` (row, text) that are ``wanted`` (row).
 
-    A table of fixed size, in which the wanted rows are marked by hash, first sorts out
-    most others where they are read, so that few texts are shuffled for the join.
+    A table in which the wanted rows are marked by hash first sorts out most others where
+    they are read, so that few texts are shuffled for the join.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return sum((np.bincount(_slots(b.column(0)), minlength=COUNTERS) for b in batches), np.zeros(COUNTERS, np.int64))
+    def hashed(batch: pa.RecordBatch) -> np.ndarray:
+        return mix(batch.column(0).to_numpy().astype(np.uint64) + np.uint64(1))
 
-    marks = rows.sparkSession.sparkContext.broadcast(_summed_table(wanted, count) > 0)
+    marks = count_keys(wanted, lambda batch: iter([hashed(batch)]), 16 * wanted.count())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(marks.value[_slots(batch.column(0))]))
+            yield batch.filter(pa.array(marks.find(hashed(batch)) > 0))
 
     return rows.select("row", "text").mapInArrow(run, "row long, text string").join(wanted, "row", "left_semi")
 
 
-def _prefixes(hashes: np.ndarray, sizes: np.ndarray, ranks: np.ndarray, percent: int, longer: float) -> tuple[list, list, list]:
-    """Prefix, number of shingles that must be shared at least, and mean rank, of each set."""
-    rank = ranks[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
-    usual = np.median(ranks)
-    prefixes, extensions, common = [], [], []
-    ends = np.cumsum(sizes)
-    for end, n in zip(ends, sizes):
-        own, at = hashes[end - n:end], rank[end - n:end]
-        required = -(-percent * int(n) // 100)
-        order = np.lexsort((own, at))
-        length = int(n) - required + 1
-        excess = np.maximum(at[order[:length]] - usual, 0).mean() if n else 0
-        extension = max(1, min(required, int(longer * n * (1 + min(excess, 3)))))
-        prefixes.append(own[order[:length + extension - 1]].view(np.int64))
-        extensions.append(extension)
-        common.append(float(at.mean()) if n else 0.0)
-    return prefixes, extensions, common
-
-
-def profiles(rows: DataFrame, words: int, percent: int, ranks: np.ndarray, longer: float) -> DataFrame:
-    """Of each of ``rows``: row, size of its set, two checksums of the set, its prefix, the share required, how common its shingles are."""
-    held = rows.sparkSession.sparkContext.broadcast(ranks)
+def _prefixes(hashes: np.ndarray, sizes: np.ndarray, codes: np.ndarray, percent: int, effort: float) -> tuple[list, list, list]:
+    """Prefix, number of shingles that must be shared at least, and how common all are, of each set.
 
+    To share one shingle more, a prefix must be one longer. Each of its shingles costs as many
+    rows as documents have it, and the more must be shared, the fewer of these rows lead to a
+    comparison, which costs ``effort`` rows. The cheapest length is taken.
+    """
+    prefixes, least, common = [], [], []
+    for end, n in zip(np.cumsum(sizes), sizes.tolist()):
+        own, code = hashes[end - n:end], codes[end - n:end]
+        order = np.lexsort((own, code))
+        required, alike = -(-percent * n // 100), -(-2 * percent * n // (100 + percent))
+        shared = 1
+        if n:
+            rows = np.cumsum(np.exp2(code[order] / STEPS) - 1)[n - alike:]
+            shared = 1 + int(np.argmin(rows[:required] * (1 + effort / np.arange(1, min(len(rows), required) + 1))))
+        prefixes.append(own[order[:n - required + shared]].view(np.int64))
+        least.append(shared)
+        common.append(float(code.mean()) if n else 0.0)
+    return prefixes, least, common
+
+
+def profiles(rows: DataFrame, words: int, percent: int, counters: Counters, effort: float) -> DataFrame:
+    """Of each of ``rows``: row, size of its set, two checksums of the set, its prefix, the share required, how common its shingles are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, sizes in shingle_sets(batch.column(1), words):
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)])
                         for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
                 ends = np.cumsum(sizes)
-                prefixes, extensions, common = _prefixes(hashes, sizes, held.value, percent, longer)
+                prefixes, extensions, common = _prefixes(hashes, sizes, counters.find(hashes), percent, effort)
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]), pa.int32()),
                     pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64), pa.int64()))
@@ -141,19 +120,6 @@ def profiles(rows: DataFrame, words: int, percent: int, ranks: np.ndarray, longe
         run, "row long, n int, sum_a long, sum_b long, prefix array<long>, least int, common double")
 
 
-def _enough(shared: Column, a: str, b: str, percent: int) -> Column:
-    """Whether two sets that share so much of their prefixes can still be similar enough.
-
-    Shared shingles outside both prefixes come after the end of one of them, so there are
-    at most as many as the longer rest.
-    """
-    sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
-    rest = F.greatest(*[F.col(f"{x}.n") - F.col(f"{x}.length") for x in (a, b)])
-    return ((shared >= F.least(f"{a}.least", f"{b}.least"))
-            & ((shared + rest) * (100 + percent) >= percent * sizes)
-            & (100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")))
-
-
 def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough, by comparing them whole."""
     both = (pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
@@ -176,63 +142,57 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, longer: float = 0.03) -> DataFrame:
+def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, effort: float = 8.0) -> DataFrame:
     """Groups of near duplicates among the rows of ``docs`` (doc_id, text).
 
     A document's set holds its distinct runs of ``words`` words, A-Z in lower case; a text
     with fewer words is one run. Two documents link if at least ``percent`` of their union
-    is shared, and groups are what links connect. A prefix is lengthened by the share
-    ``longer`` of the set, up to four times that where its shingles are frequent; this
-    changes the effort, not the result. Returns one row per input row: ``row``,
-    ``doc_id``, ``n_shingles``, ``component`` (smallest row of the group) and
-    ``component_id`` (its smallest doc_id). Texts without words link with nothing.
+    is shared, and groups are what links connect. ``effort`` is what comparing two texts
+    costs, in rows of a join; it changes the length of prefixes, not the result. Returns one
+    row per input row: ``row``, ``doc_id``, ``n_shingles``, ``component`` (smallest row of
+    the group) and ``component_id`` (its smallest doc_id). Texts without words link with nothing.
     """
     ship_package(docs.sparkSession)
     rows = numbered(docs, "text")
-    ranks = np.log2(1 + shingle_counters(rows, words)).astype(np.float32)
-    profiled = profiles(rows, words, percent, ranks, longer)
-    sets = stored(profiled.withColumn("length", F.size("prefix")).drop("prefix"))
+    profiled = profiles(rows, words, percent, shingle_counters(rows, words), effort)
+    sets = stored(profiled)
     about = stored(sets.where("n > 0").groupBy("sum_a", "sum_b")
-                   .agg(F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "least", "length", "common")]))
-    facts = about.select("row", F.struct("n", "least", "length").alias("facts"))
-
-    tokens = (profiled.where("n > 0").groupBy("sum_a", "sum_b")
-              .agg(F.min("row").alias("row"), F.first("least").alias("least"), F.first("prefix").alias("prefix"))
-              .select("row", "least", F.explode("prefix").alias("token")))
-    # A pair needs the smaller "least" of its two sets, so a set is left out only if it misses the smallest among all it meets.
-    twice = (tokens.groupBy("token").agg(F.count("*").alias("times"), F.min("least").alias("lowest"))
-             .where("times > 1").select("token", "lowest"))
-    shared = stored(tokens.drop("least").join(twice, "token"))
+                   .agg(F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n", "least", "common", "prefix")]))
+
+    # Two sets must share the more, the larger both are, so a shingle far back in a prefix only counts for
+    # partners up to some size: "most" is the largest sum of both sizes for which it does.
+    tokens = (about.select("row", "n", "least", F.posexplode("prefix").alias("at", "token"))
+              .withColumn("most", F.expr(f"cast({100 + percent}L * (n + least - 1 - at) div {percent} as int)")).drop("at"))
+    # The smaller set of a pair has its shingle early enough for partners of its own size. A pair needs the smaller
+    # "least" of its two sets, so a set is left out only if it misses the smallest among all it meets.
+    twice = (tokens.groupBy("token").agg(F.count("*").alias("times"), F.min("least").alias("lowest"), F.max(F.col("most") >= 2 * F.col("n")).alias("early"))
+             .where("times > 1 and early").select("token", "lowest"))
+    shared = stored(tokens.join(twice, "token"))
     able = shared.groupBy("row").agg((F.count("*") >= F.min("lowest")).alias("able")).where("able").select("row")
     central = able.join(about.select("row", "common"), "row")
-    open_rows = stored(shared.join(central, "row").select("token", "row", "common", F.col("row").alias("component")))
+    open_rows = stored(shared.drop("lowest").join(central, "row").withColumn("component", F.col("row")))
     texts = stored(texts_of(rows, open_rows.select("row").distinct()))
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        known = (pairs.join(facts.select(F.col("row").alias("a"), F.col("facts").alias("fa")), "a")
-                 .join(facts.select(F.col("row").alias("b"), F.col("facts").alias("fb")), "b"))
-        return stored(linked(known.where(_enough(F.col("shared"), "fa", "fb", percent)).select("a", "b"),
-                             texts, words, percent))
-
-    links = None
-    for _ in range(HUB_TURNS):
-        hubs = open_rows.groupBy("token").agg(F.max_by(F.struct("row", "component"), F.struct("common", "row")).alias("hub"))
-        stars = open_rows.join(hubs, "token").where("component <> hub.component")
-        found = compare(stars.groupBy(F.col("row").alias("a"), F.col("hub.row").alias("b")).agg(F.count("*").alias("shared")))
-        links = found if links is None else links.unionByName(found)
-        groups = stored(components(links))
-        served = hubs.select("hub.row").distinct().withColumn("served", F.lit(-1.0))
-        placed = (open_rows.drop("component").join(groups.withColumnRenamed("node", "row"), "row", "left")
-                  .join(served, "row", "left")
-                  .select("token", "row", F.coalesce("served", "common").alias("common"),
-                          F.coalesce("component", "row").alias("component")))
-        undecided = (placed.groupBy("token").agg((F.min("component") < F.max("component")).alias("open"))
-                     .where("open").select("token"))
-        open_rows = stored(placed.join(undecided, "token"))
-    left, right = open_rows.alias("l"), open_rows.alias("r")
-    across = (left.join(right, F.col("l.token") == F.col("r.token")).where("l.component < r.component")
-              .groupBy(F.col("l.row").alias("a"), F.col("r.row").alias("b")).agg(F.count("*").alias("shared")))
-    groups = components(links.unionByName(compare(across)))
+    def compare(left: DataFrame, right: DataFrame, apart: str) -> DataFrame:
+        """Links between the rows of ``left`` (l) and ``right`` (r) that share enough of their prefixes."""
+        met = (left.alias("l").join(right.alias("r"), F.expr(
+            f"l.token = r.token and l.component <> r.component and {apart} and l.n + r.n <= least(l.most, r.most) "
+            f"and 100L * least(l.n, r.n) >= {percent}L * greatest(l.n, r.n)"))
+            .groupBy(F.col("l.row").alias("a"), F.col("r.row").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("l.least", "r.least")).alias("needed")))
+        return stored(linked(met.where("shared >= needed").select("a", "b"), texts, words, percent))
+
+    hubs = (open_rows.groupBy("token")
+            .agg(F.max_by(F.struct("row", "component", "n", "most", "least"), F.struct("common", "row")).alias("hub"))
+            .select("token", "hub.*"))
+    links = compare(open_rows, hubs, "true")
+    placed = (open_rows.drop("component").join(components(links).withColumnRenamed("node", "row"), "row", "left")
+              .withColumn("component", F.coalesce("component", "row")))
+    undecided = (placed.groupBy("token").agg((F.min("component") < F.max("component")).alias("open"))
+                 .where("open").select("token"))
+    open_rows = stored(placed.join(undecided, "token"))
+    across = compare(open_rows.where("most >= 2 * n"), open_rows, "(l.n < r.n or l.n = r.n and l.row < r.row)")
+    groups = components(links.unionByName(across))
 
     by_class = (about.select("sum_a", "sum_b", F.col("row").alias("node")).join(groups, "node", "left")
                 .select("sum_a", "sum_b", F.coalesce("component", "node").alias("component")))

@@ -55,11 +55,12 @@ def test_exact_groups(docs, rows, block_bytes, checksum_bits):
     assert sum(r.kept for r in got) == len(members)
 
 
-def test_near_groups(docs, rows):
+def near_by_pairs(rows, words, percent):
+    """doc_id, size of the set and smallest doc_id of the group of each row, by comparing all pairs."""
     sets = []
     for _, text, *_ in rows:
         w = WORD.findall(text or "")
-        sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+        sets.append({tuple(w[k:k + words]) for k in range(max(1, len(w) - words + 1))} if w else set())
     parent = list(range(len(rows)))
 
     def root(x):
@@ -69,15 +70,37 @@ def test_near_groups(docs, rows):
 
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 parent[root(i)] = root(j)
     groups = collections.defaultdict(list)
     for i, r in enumerate(rows):
         groups[root(i)].append(r[0])
-    expected = collections.Counter((rows[i][0], len(sets[i]), min((k for k in groups[root(i)] if k is not None), default=None))
-                                   for i in range(len(rows)))
+    return collections.Counter((rows[i][0], len(sets[i]), min((k for k in groups[root(i)] if k is not None), default=None))
+                               for i in range(len(rows)))
+
+
+def test_near_groups(docs, rows):
     got = near_dedup.near_groups(docs).collect()
+    assert collections.Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == near_by_pairs(rows, 5, 80)
+
+
+@pytest.mark.parametrize("words, percent", [(5, 80), (4, 85)])
+def test_near_groups_of_copies_with_edits_around_the_threshold(spark, scratch, words, percent):
+    rng = random.Random(7)
+    rows = []
+    for base in range(4):
+        text = made_up(rng, 160).split()
+        for copy in range(60):
+            edited = list(text)
+            for k in range(rng.randint(0, 9)):
+                at = rng.randrange(len(edited))
+                edited[at:at + rng.randint(0, 1)] = [f"new{base}x{copy % 40}x{k}"] * rng.randint(0, 2)
+            rows.append((len(rows), " ".join(edited[:rng.choice((160, 160, 140, 125))])))
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/edited")
+    got = near_dedup.near_groups(spark.read.parquet(f"{scratch}/edited"), words, percent).collect()
+    expected = near_by_pairs(rows, words, percent)
     assert collections.Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected
+    assert 10 < len({c for _, _, c in expected}) < 200
 
 
 def test_near_groups_link_a_much_copied_text_to_a_longer_version(spark, scratch):
