@@ -206,9 +206,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -
             .select("row", "doc_id", "item_id", "windows", "matched", "words", "covered", "changed"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, as they are."""
-    return restrict(docs, contaminated(docs, benchmark), "left_anti")
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, as they are.
+
+    Items of fewer than ``least_words`` words, such as a lone figure, stand in many texts by
+    chance, so no document goes for them; ``contaminated`` reports them.
+    """
+    return restrict(docs, contaminated(docs, benchmark).where(F.col("words") >= least_words), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 131_072, pas
 
     A bounded sample: of each language about twice as many documents as fill
     ``dictionary_bytes`` with passages of ``passage_chars`` are drawn by hash, and as many
-    as fit are used. Rows with a null language or a text without letters teach nothing.
+    as fit are used. A passage begins anywhere in its text, also by hash. Rows with a null language or a text without letters teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     wanted = 2 * dictionary_bytes // passage_chars
@@ -41,8 +41,10 @@ def learn_dictionaries(labelled: DataFrame, dictionary_bytes: int = 131_072, pas
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30))
     below = F.create_map(*[x for lang, n in counts.items()
                            for x in (F.lit(lang), F.lit(int((1 << 30) * min(1.0, wanted / n)) + 1))])
+    places = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
+    begin = (1 + F.pmod(F.xxhash64("text", F.lit(seed + 1)), places)).cast("int")
     drawn = (usable.where(draw < below[F.col("lang")])
-             .select("lang", draw.alias("draw"), F.substring("text", 1, passage_chars).alias("passage")).distinct())
+             .select("lang", draw.alias("draw"), F.substring("text", begin, F.lit(passage_chars)).alias("passage")).distinct())
     texts: dict[str, bytes] = {}
     for row in sorted(drawn.collect(), key=lambda r: (r["lang"], r["draw"], r["passage"])):
         held = texts.get(row["lang"], b"")
@@ -106,9 +108,15 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow: f
 
 
 def accepted_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised, as they are."""
+    """The rows of ``docs`` whose language is recognised, as they are.
+
+    If no row has a language to learn from, none can be rejected for its language: all texts with a letter stay.
+    """
     names = {c: c if c == "text" else f"_{c}" for c in docs.columns}
-    judged = identify_language(docs.withColumnsRenamed(names), learn_dictionaries(docs))
+    dictionaries = learn_dictionaries(docs)
+    if not dictionaries:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_language(docs.withColumnsRenamed(names), dictionaries)
     return judged.where("accepted").select(*[F.col(new).alias(c) for c, new in names.items()])
 
 

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import (components, decontamination, exact_dedup, language_id, language_model, mixing, near_dedup, quality,
                            repeated_text, suffix_array, token_counts, url_filter)
@@ -305,3 +306,14 @@ def test_pipeline_steps_keep_columns_and_bear_empty_tables(docs, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
     assert decontamination.without_benchmark(docs, empty.selectExpr("doc_id AS item_id", "text")).count() == docs.count()
     assert language_model.score_texts(docs.select("text"), language_model.learn_model(empty)).count() == docs.count()
+
+
+def test_stages_keep_documents_that_they_cannot_judge(spark, docs, scratch):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.accepted_languages(unlabelled).count() == docs.where(r"text rlike '\\p{L}'").count()
+    spark.createDataFrame([(1, "one apple costs 42 coins"), (2, "the answer is 42 and nothing else")],
+                          "doc_id long, text string").write.parquet(f"{scratch}/short")
+    short = spark.read.parquet(f"{scratch}/short")
+    items = spark.createDataFrame([("figure", "42")], "item_id string, text string")
+    assert {r.item_id for r in decontamination.contaminated(short, items).collect()} == {"figure"}
+    assert decontamination.without_benchmark(short, items).count() == 2
