@@ -24,8 +24,8 @@ def write_arrays(folder: str, *arrays: np.ndarray) -> str:
     return f"{folder}/{name}"
 
 
-def map_arrays(path: str, length: int, *kinds: type) -> list[np.ndarray]:
-    """The arrays of a file, ``length`` items each, mapped into memory.
+def map_arrays(path: str, length: int | list[int], *kinds: type) -> list[np.ndarray]:
+    """The arrays of a file, ``length`` items each (or one length for each array), mapped into memory.
 
     A file in a store that cannot be mapped is fetched first; its local copy has no name
     any more once it is mapped, so it goes with the process.
@@ -38,8 +38,9 @@ def map_arrays(path: str, length: int, *kinds: type) -> list[np.ndarray]:
             while piece := source.read(1 << 22):
                 out.write(piece)
         name = copy
-    data = np.memmap(name, np.uint8, "r") if length else np.zeros(0, np.uint8)
+    lengths = [length] * len(kinds) if isinstance(length, int) else length
+    data = np.memmap(name, np.uint8, "r") if any(lengths) else np.zeros(0, np.uint8)
     if not local:
         os.unlink(name)
-    ends = np.cumsum([0] + [length * np.dtype(k).itemsize for k in kinds])
+    ends = np.cumsum([0] + [n * np.dtype(k).itemsize for n, k in zip(lengths, kinds)])
     return [data[a:b].view(k) for a, b, k in zip(ends, ends[1:], kinds)]

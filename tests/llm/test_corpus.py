@@ -290,6 +290,50 @@ def test_language_model(docs, rows):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def plain_kneser_ney(texts):
+    """Chance of a word after up to two others, interpolated over all run lengths, from plain dictionaries."""
+    runs = [["<s>", *WORD.findall(t or ""), "</s>"] for t in texts]
+    grams = {n: collections.Counter(tuple(r[i:i + n]) for r in runs for i in range(len(r) - n + 1)) for n in (1, 2, 3)}
+    value = {3: grams[3]}
+    for n in (2, 1):
+        value[n] = collections.Counter(g[1:] for g in grams[n + 1])
+        if n == 2:
+            value[n].update({g: c for g, c in grams[2].items() if g[0] == "<s>"})
+    words = {w for w, in grams[1]} - {"<s>"}
+    off = {n: language_model.discounts([sum(v == k for v in value[n].values()) for k in (1, 2, 3, 4)]) for n in value}
+
+    def chance(context, word):
+        n = len(context) + 1
+        after = {g: c for g, c in value[n].items() if g[:-1] == context}
+        shorter = chance(context[1:], word) if context else 1 / (len(words) + 1)
+        if not after:
+            return shorter
+        total, left = sum(after.values()), sum(off[n][min(c, 3)] for c in after.values())
+        c = after.get((*context, word), 0)
+        return max(c - off[n][min(c, 3)], 0) / total + left / total * shorter
+
+    return chance, words
+
+
+def test_language_model_equals_plain_version(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcdefg") for _ in range(rng.randint(0, 12))) for _ in range(300)] + [None, "", "a " * 700]
+    chance, words = plain_kneser_ney(texts)
+    for context in ((), ("a",), ("a", "b"), ("<s>",), ("<s>", "c"), ("a", "unknown")):
+        assert sum(chance(context, w) for w in [*words, "unknown"]) == pytest.approx(1)
+    asked = [*texts[:20], "a b unknown c", "unknown", "", "g g g g"]
+    want = []
+    for t in asked:
+        run = ["<s>", *WORD.findall(t), "</s>"]
+        want.append(sum(np.log10(chance(tuple(run[max(0, i - 2):i]), run[i])) for i in range(1, len(run))))
+    rows = spark.createDataFrame(list(enumerate(asked)), "place int, text string")
+    for part_bytes in (language_model.PART_BYTES, 100):
+        monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
+        model = language_model.learn_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+        got = language_model.score_texts(rows, model).orderBy("place").collect()
+        assert [r.score for r in got] == pytest.approx(want)
+
+
 def test_language_model_uses_two_words_of_context(spark):
     texts = spark.createDataFrame([("a x b",), ("c x d",)] * 50, "text string")
     asked = spark.createDataFrame([("a x b",), ("a x d",)], "text string").selectExpr("text", "text AS asked")
