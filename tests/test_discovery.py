@@ -55,3 +55,20 @@ def test_folded_in_readers_solve_their_equation_and_get_new_books(spark, ratings
         seen = {b for b, _ in rated[user]}
         scores = sorted((-round(float(f @ x), 1) + 0.0, b) for b, f in factors.items() if b not in seen)
         assert [(b, pytest.approx(-s)) for s, b in scores[:5]] == best[user]
+
+
+def test_books_read_together_by_readers_of_most_books(spark):
+    """Several readers own nearly all books: pairs of books are many, yet no plan node makes a row of each."""
+    rng = random.Random(5)
+    rows = [(u, b) for u in range(10) for b in range(400) if rng.random() < 0.8] + [(100 + u, b) for u in range(60) for b in rng.sample(range(420), 4)]
+    owners = collections.defaultdict(set)
+    for user, book in rows:
+        owners[book].add(user)
+    expected = set()
+    for book in owners:
+        near = [(-len(owners[book] & owners[o]) / len(owners[book] | owners[o]), o, len(owners[book] & owners[o]))
+                for o in owners if o != book and len(owners[book] & owners[o]) >= 2]
+        expected |= {(book, rank, o, n, -j) for rank, (j, o, n) in enumerate(sorted(near)[:10], 1)}
+    found = books_read_together(spark.createDataFrame(rows, "user_id long, book_id long"))
+    assert set(map(tuple, found.collect())) == expected
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
