@@ -207,9 +207,9 @@ def active_readers_batch(batch: DataFrame, batch_id: int, out_dir: str, threshol
     if any(b == batch_id for k, b in list_parts(spark, pairs_dir) if k == "delta"):
         return  # pair states are written last; the batch is complete
     rows = batch.select(*EVENT_COLUMNS).where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
-    prior_pairs = (current_shelf_state(read_log(spark, pairs_dir, PAIR_SCHEMA, upto=batch_id - 1))
-                   .join(rows.select("user_id", "book_id").distinct(), ["user_id", "book_id"], "left_semi")
-                   .select("user_id", "book_id", state_key().alias("_prior")))
+    # Only the log rows of this batch's pairs are reduced: few pairs come back.
+    known = read_log(spark, pairs_dir, PAIR_SCHEMA, upto=batch_id - 1).join(rows, ["user_id", "book_id"], "left_semi")
+    prior_pairs = current_shelf_state(known).select("user_id", "book_id", state_key().alias("_prior"))
 
     # Pair state after each arrival instant of the pair in this batch.
     steps = rows.groupBy("user_id", "book_id", "ingested_at").agg(F.max(state_key()).alias("_s"))
