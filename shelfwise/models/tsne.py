@@ -1,14 +1,15 @@
 """t-SNE layouts of factor vectors (van der Maaten and Hinton 2008), kept distributed.
 
 1. Neighbours: each point's K = min(n - 1, 3 * perplexity) nearest points by Euclidean
-   distance, from the catalogue scorer (score 2a.b - |b|^2 ranks like -|a - b|^2).
-2. Affinities: each point's Gaussian bandwidth is found by bisection so the entropy of
-   its conditional distribution over its K neighbours equals log(perplexity); Arrow
-   batches of points are calibrated together with NumPy. P is symmetrised to
-   p_ij = (p_j|i + p_i|j) / (2n).
+   distance, ties by lower number. Its Gaussian bandwidth is found so that the entropy of its
+   conditional distribution over them equals log(perplexity). A point keeps only its bandwidth
+   and the distance of its K-th neighbour.
+2. Affinities: p_ij = (p_j|i + p_i|j) / (2n). Both halves follow from the distance of i and j and
+   from what the two points kept, so a task finds all affinities of its points by itself,
+   and no pairs are shuffled.
 3. Optimisation: gradient descent with momentum and gains on KL(P || Q), Student-t output
    kernel, early exaggeration for the first iterations. Points lie in blocks, whose affinities
-   and positions are files that tasks map into memory. A round is one Spark job: each task moves
+   (eight bytes each) and positions are files that tasks map into memory. A round is one Spark job: each task moves
    the points of a block a few steps and writes their new positions.
 4. Repulsion comes from a lattice over the layout: points give their mass to the nodes around
    them, one Fourier transform turns the masses into forces, and points read these off between
@@ -33,12 +34,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.encoding import fit_index
-from shelfwise.operators.scoring import top_k
 from shelfwise.session import new_work_path, shared_dir, ship_package
-from shelfwise.sources.factor_file import map_vectors, put_vectors
+from shelfwise.sources.factor_file import FactorFile, map_vectors, put_vectors, write_factor_file
 
 SPACING, MOST_NODES, MARGIN = 0.25, 1024, 4
-BLOCK_EDGES = 4_000_000
+BLOCK_EDGES = 16_000_000
+DISTANCES = 8_000_000  # so many, or those of one point, are held at a time
+EDGE = np.dtype([("other", np.int32), ("p", np.float32)])
 NODES = "piece int, x int, y int, mass double, path string, rows int, reach double"
 
 
@@ -47,53 +49,108 @@ def default_perplexity(n: int) -> float:
     return float(math.isqrt(n))
 
 
-def _calibrate(perplexity: float):
-    target = math.log(perplexity)
-
-    def calibrate(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            d2 = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["d2"]])
-            lo = np.zeros(len(d2))
-            hi = np.full(len(d2), np.inf)
-            beta = np.ones(len(d2))
-            shifted = d2 - d2.min(axis=1, keepdims=True)
-            for _ in range(64):
-                w = np.exp(-shifted * beta[:, None])
-                s = w.sum(axis=1)
-                p = w / s[:, None]
-                entropy = np.log(s) + beta * (shifted * p).sum(axis=1)
-                too_flat = entropy > target
-                lo = np.where(too_flat, beta, lo)
-                hi = np.where(too_flat, hi, beta)
-                beta = np.where(np.isinf(hi), beta * 2.0, (lo + hi) / 2.0)
-            w = np.exp(-shifted * beta[:, None])
-            p = w / w.sum(axis=1, keepdims=True)
-            yield pd.DataFrame({"i": pdf["i"].to_numpy(), "js": list(pdf["js"]), "p": list(p)})
-    return calibrate
-
-
-def affinities(points: DataFrame, perplexity: float) -> DataFrame:
-    """Symmetric input affinities as edges (i, j, p) with sum of p equal to 1."""
-    n = points.count()
-    k = int(min(n - 1, 3 * perplexity))
-    sq = F.aggregate(F.transform("features", lambda x: x * x), F.lit(0.0), lambda a, b: a + b)
-    queries = points.select(F.col("id").alias("user_id"), F.transform("features", lambda x: x * 2.0).alias("features"),
-                            sq.alias("_sq"))
-    items = points.select(F.col("id").alias("book_id"), "features", (-sq).alias("bias"))
-    near = top_k(queries.select("user_id", "features"), items, k, skip_same_id=True)
-    near = near.join(queries.select("user_id", "_sq"), "user_id").select(
-        F.col("user_id").alias("i"), F.col("book_id").alias("j"),
-        F.greatest(F.col("_sq") - F.col("score"), F.lit(0.0)).alias("d2"), "pos")
-    lists = near.groupBy("i").agg(F.sort_array(F.collect_list(F.struct("pos", "j", "d2"))).alias("nb"))
-    lists = lists.select("i", F.transform("nb", lambda s: s["j"]).alias("js"),
-                         F.transform("nb", lambda s: s["d2"]).alias("d2"))
-    conditional = lists.mapInPandas(_calibrate(perplexity), "i long, js array<long>, p array<double>")
-    directed = conditional.select("i", F.explode(F.arrays_zip("js", "p")).alias("e")).select(
-        "i", F.col("e.js").alias("j"), F.col("e.p").alias("p"))
-    both = directed.unionByName(directed.select(F.col("j").alias("i"), F.col("i").alias("j"), "p"))
-    return both.groupBy("i", "j").agg((F.sum("p") / F.lit(2.0 * n)).alias("p"))
+def _bandwidths(d2: np.ndarray, perplexity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of squared distances: beta, the least distance, and the sum of exp(-beta * (d2 - least)).
+
+    Newton steps on the entropy, or halving where they leave the range that holds the solution.
+    """
+    target, least = math.log(perplexity), d2.min(axis=1)
+    shifted = d2 - least[:, None]
+    mean = shifted.mean(axis=1)
+    beta = 1.0 / np.where(mean > 0, mean, 1.0)
+    lo, hi = np.zeros(len(d2)), np.full(len(d2), np.inf)
+    for _ in range(64):
+        w = np.exp(-shifted * beta[:, None])
+        total = w.sum(axis=1)
+        w *= shifted
+        first = w.sum(axis=1) / total
+        spread = np.einsum("ij,ij->i", w, shifted) / total - first ** 2
+        over = np.log(total) + beta * first - target
+        if np.abs(over).max() < 1e-10:
+            break
+        lo, hi = np.where(over > 0, beta, lo), np.where(over > 0, hi, beta)
+        step = beta + np.divide(over, beta * spread, out=np.full(len(d2), np.inf), where=beta * spread > 0)
+        halved = np.where(np.isinf(hi), beta * 2.0, (lo + hi) / 2.0)
+        beta = np.where((step > lo) & (step < np.minimum(hi, beta * 8.0)), step, halved)
+    return beta, least, np.exp(-shifted * beta[:, None]).sum(axis=1)
+
+
+@dataclass(frozen=True)
+class Neighbourhood:
+    """Squared distances between numbered points, in whole multiples of ``unit`` so that both ends see the same."""
+
+    points: FactorFile
+    unit: float
+
+    def rows(self, first: int, last: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Number and squared distances to all points, not yet rounded, of each point from ``first`` to ``last``."""
+        n = self.points.size
+        step = max(1, DISTANCES // n)
+        for start in range(first, last, step):
+            own, at, far = self._vectors(start, min(start + step, last)), 0, np.empty((min(step, last - start), n))
+            for _, others, squares in self.points.chunks(8192):
+                np.add(-2 * own @ others.T, squares, out=far[:, at:at + len(others)])
+                at += len(others)
+            far += (own ** 2).sum(axis=1)[:, None]
+            yield from enumerate(far, start)
+
+    def _vectors(self, first: int, last: int) -> np.ndarray:
+        found, at = [], 0
+        for _, vectors, _ in self.points.chunks(8192):
+            found.append(vectors[max(first - at, 0):max(last - at, 0)])
+            at += len(vectors)
+        return np.concatenate(found)
+
+    def whole(self, d2: np.ndarray) -> np.ndarray:
+        return np.maximum(np.rint(d2 / self.unit), 0.0)
+
+    def nearest(self, i: int, d2: np.ndarray, k: int) -> tuple[np.ndarray, float, int]:
+        """Distances of the ``k`` nearest points, the greatest of them, and the last point that has it.
+
+        Every 16th distance tells about how far they reach; if too few are there, all are compared.
+        """
+        some = d2[::16]
+        place = k // 12 + 16
+        reach = np.partition(some, place)[place] if place < len(some) else np.inf
+        if np.count_nonzero(d2 <= reach) <= k:
+            reach = np.partition(d2, k)[k]
+        near = np.flatnonzero(d2 <= reach + self.unit)
+        near = near[near != i]
+        far = self.whole(d2[near])
+        limit = np.partition(far, k - 1)[k - 1]
+        closer, tied = far[far < limit], near[far == limit]
+        return np.append(closer, np.full(k - len(closer), limit)), limit, tied[k - len(closer) - 1]
+
+    def kept(self, first: int, last: int, perplexity: float) -> np.ndarray:
+        """What each point keeps: greatest distance and last point of its neighbours, beta, least distance, sum."""
+        k, out, held = int(min(self.points.size - 1, 3 * perplexity)), [], []
+        for i, d2 in self.rows(first, last):
+            held.append(self.nearest(i, d2, k))
+            if len(held) * k > DISTANCES // 8 or i == last - 1:
+                near, limit, end = zip(*held)
+                beta, least, total = _bandwidths(np.stack(near) * self.unit, perplexity)
+                out.append(np.stack([limit, end, beta * self.unit, least / self.unit, total], axis=1))
+                held = []
+        return np.concatenate(out)
+
+    def affinities(self, first: int, last: int, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Affinities of points ``first`` to ``last`` as ``EDGE`` rows, point by point, and how many each has."""
+        limit, end, beta, least, total = kept.T.copy()
+        reach, edges = (limit + 1) * self.unit, []
+        for i, d2 in self.rows(first, last):
+            near = np.flatnonzero(d2 <= np.maximum(reach, reach[i]))
+            near = near[near != i]
+            far = self.whole(d2[near])
+            mine = (far < limit[i]) | ((far == limit[i]) & (near <= end[i]))
+            theirs = (far < limit[near]) | ((far == limit[near]) & (i <= end[near]))
+            p = (mine * np.exp(np.minimum(beta[i] * (least[i] - far), 0.0)) / total[i]
+                 + theirs * np.exp(np.minimum(beta[near] * (least[near] - far), 0.0)) / total[near])
+            p = (p / (2.0 * len(kept))).astype(np.float32)
+            linked = np.flatnonzero(p)
+            found = np.empty(len(linked), EDGE)
+            found["other"], found["p"] = near[linked], p[linked]
+            edges.append(found)
+        return np.concatenate(edges), np.array([len(e) for e in edges])
 
 
 def pca_start(points: DataFrame, scale: float = 1e-4) -> DataFrame:
@@ -149,24 +206,29 @@ def repulsion(x: np.ndarray, y: np.ndarray, mass: np.ndarray, spacing: float) ->
     return Field(spacing, corner, np.stack([f0, f1]) / z)
 
 
-def _moved(number: int, layout: dict[int, tuple[str, int]], edges: tuple[str, int], block: int, field: Field,
+def _moved(number: int, layout: dict[int, tuple[str, int]], edges: tuple[tuple[str, int], tuple[str, int]], block: int, field: Field,
            steps: range, learning_rate: float, exaggeration: float, exaggeration_iterations: int) -> np.ndarray:
     """Positions, speeds and gains of a block after ``steps``; other blocks' points stay where they are meanwhile."""
     state = np.array(map_vectors(*layout[number], 6)[1])
     y, v, g = state[:, :2], state[:, 2:4], state[:, 4:]
-    others, known = map_vectors(*edges, 2)
-    row, p = known[:, 0].astype(np.int64), known[:, 1]
-    theirs, piece = np.empty((len(others), 2)), others // block
-    for k in np.unique(piece):
-        there = piece == k
-        theirs[there] = map_vectors(*layout[k], 6)[1][others[there] % block, :2]
-    own = np.flatnonzero(piece == number)
+    # Positions as complex numbers, so that one look-up finds both coordinates.
+    everyone = np.concatenate([map_vectors(*layout[k], 6)[1][:, :2].astype(np.float32) for k in sorted(layout)]).view(np.complex64)[:, 0]
+    own = everyone[number * block:number * block + len(y)]
+    links = map_vectors(*edges[0], 0)[0].view(EDGE)
+    others, p = links["other"], links["p"]
+    ends = np.cumsum(map_vectors(*edges[1], 0)[0])
+    spans = list(zip([0, *ends[:-1].tolist()], ends.tolist()))
+    attraction = np.empty((len(y), 2))
     for step in steps:
         early = step < exaggeration_iterations
-        theirs[own] = y[others[own] % block]
-        d = y[row] - theirs
-        pull = p / (1 + (d ** 2).sum(axis=1))
-        attraction = np.stack([np.bincount(row, pull * d[:, k], len(y)) for k in (0, 1)], axis=1)
+        own.real, own.imag = y.T
+        for row, (a, b) in enumerate(spans):
+            d = own[row] - everyone.take(others[a:b])
+            pull = d.real ** 2
+            pull += d.imag ** 2
+            pull += 1
+            np.divide(p[a:b], pull, out=pull)
+            attraction[row] = pull @ d.view(np.float32).reshape(-1, 2)
         slope = 4 * ((exaggeration if early else 1.0) * attraction - field.at(y))
         g[:] = np.maximum(np.where(np.sign(slope) == np.sign(v), g * 0.8, g + 0.2), 0.01)
         v[:] = (0.5 if early else 0.8) * v - learning_rate * g * slope
@@ -207,16 +269,30 @@ def tsne(points: DataFrame, perplexity: float | None = None, learning_rate: floa
     if n < 3:
         return points.select("id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
     perplexity = min(perplexity or default_perplexity(n), (n - 1) / 3.0)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    block = max(1, min(math.ceil(n / tasks), int(BLOCK_EDGES / (6 * perplexity))))
+    tasks = spark.sparkContext.defaultParallelism
+    rounds = math.ceil(n * 6 * perplexity / BLOCK_EDGES / tasks)  # blocks that a task has in turn
+    block = math.ceil(n / (tasks * rounds))
     blocks, folder = math.ceil(n / block), new_work_path(spark, "tsne")
     places = fit_index(points, "id", "place").checkpoint(eager=True)
     numbered = points.join(places, "id").select(F.col("place").cast("long").alias("id"), "features").checkpoint(eager=True)
+    square = F.aggregate(F.transform("features", lambda x: x * x), F.lit(0.0), lambda a, b: a + b)
+    widest = numbered.agg(F.max(square)).first()[0]
+    near = Neighbourhood(write_factor_file(numbered.select(F.col("id").alias("book_id"), "features", square.alias("bias"))),
+                         (widest or 1.0) * 2.0 ** -40)
 
-    def write_edges(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["i", "j"])
-        path = put_vectors(f"{folder}/edges", rows["j"].to_numpy(), np.stack([rows["i"] % block, rows["p"]], axis=1))
-        return pd.DataFrame({"piece": [int(key[0])], "path": [path], "rows": [len(rows)]})
+    def write_kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for number in (k for batch in batches for k in batch["id"]):
+            kept = near.kept(number * block, min((number + 1) * block, n), perplexity)
+            yield pd.DataFrame({"piece": [number], "path": [put_vectors(f"{folder}/kept", np.arange(len(kept)), kept)], "rows": [len(kept)]})
+
+    kept_files = sorted(spark.range(0, blocks, 1, blocks).mapInPandas(write_kept, "piece int, path string, rows int").collect())
+
+    def write_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = np.concatenate([map_vectors(path, rows, 5)[1] for _, path, rows in kept_files])
+        for number in (k for batch in batches for k in batch["id"]):
+            found, sizes = near.affinities(number * block, min((number + 1) * block, n), kept)
+            paths = [put_vectors(f"{folder}/edges", x, np.empty((len(x), 0))) for x in (found.view(np.int64), sizes)]
+            yield pd.DataFrame({"piece": [number], "path": [paths[0]], "rows": [len(found)], "sizes": [paths[1]], "points": [len(sizes)]})
 
     def write_start(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         state = np.zeros((len(rows), 6))
@@ -224,8 +300,8 @@ def tsne(points: DataFrame, perplexity: float | None = None, learning_rate: floa
         state[:, 4:] = 1.0
         return _summary(int(key[0]), state, f"{folder}/start", SPACING)
 
-    edges = {r.piece: (r.path, r.rows) for r in affinities(numbered, perplexity).groupBy(F.floor(F.col("i") / block).alias("piece"))
-             .applyInPandas(write_edges, "piece int, path string, rows int").collect()}
+    edges = {r.piece: ((r.path, r.rows), (r.sizes, r.points)) for r in spark.range(0, blocks, 1, blocks).mapInPandas(
+        write_edges, "piece int, path string, rows int, sizes string, points int").collect()}
     layout, masses, reach = _gathered(pca_start(numbered).groupBy(F.floor(F.col("id") / block).alias("piece")).applyInPandas(write_start, NODES))
     spacing = SPACING
     for first in range(0, iterations, local_steps):

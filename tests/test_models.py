@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from planted import planted_events
 from shelfwise.models.als import als_fit
-from shelfwise.models.tsne import _nodes, repulsion, tsne
+from shelfwise.models.tsne import Neighbourhood, _nodes, repulsion, tsne
 from shelfwise.operators import neighbors, scoring, splits
 from shelfwise.plans import ingest
 from shelfwise.plans.models import evaluate_warp, evaluate_warp_outputs, fit_warp_on_split
+from shelfwise.sources.factor_file import write_factor_file
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +110,32 @@ def test_tsne_keeps_planted_clusters_apart(spark, n):
     assert min(gaps) > 2 * spread
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_tsne_affinities_follow_from_what_each_point_keeps(spark, copies):
+    n, perplexity, k = 300, 17.0, 51
+    x = np.tile(np.random.default_rng(8).normal(size=(n // copies, 5)), (copies, 1))
+    rows = [(i, v.tolist(), float(v @ v)) for i, v in enumerate(x)]
+    points = write_factor_file(spark.createDataFrame(rows, "book_id long, features array<double>, bias double"))
+    near = Neighbourhood(points, 2.0 ** -35)
+    kept = np.concatenate([near.kept(0, 100, perplexity), near.kept(100, n, perplexity)])
+    edges, sizes = near.affinities(0, n, kept)
+    got = np.zeros((n, n))
+    got[np.repeat(np.arange(n), sizes), edges["other"]] = edges["p"]
+    d2 = np.round(((x[:, None] - x[None]) ** 2).sum(axis=2), 9)
+    np.fill_diagonal(d2, np.inf)
+    p = np.zeros((n, n))
+    for i in range(n):
+        nearest = np.lexsort((np.arange(n), d2[i]))[:k]
+        low, high = 0.0, 1e6
+        for _ in range(100):
+            beta = (low + high) / 2
+            q = np.exp(-beta * (d2[i, nearest] - d2[i, nearest].min()))
+            q /= q.sum()
+            low, high = (beta, high) if -(q * np.log(np.maximum(q, 1e-300))).sum() > np.log(perplexity) else (low, beta)
+        p[i, nearest] = q
+    assert np.allclose(got, (p + p.T) / (2 * n), atol=1e-8)
+
+
 @pytest.mark.parametrize("spacing, error", [(0.25, 0.1), (0.0625, 0.01)])
 def test_tsne_repulsion_nears_the_sum_over_all_pairs(spacing, error):
     y = np.random.default_rng(5).normal(size=(300, 2)) * 6
