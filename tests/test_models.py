@@ -1,12 +1,14 @@
 """Model quality and model laws on the planted-taste fixture."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from planted import planted_events
 from shelfwise.models.als import als_fit
 from shelfwise.models.tsne import Neighbourhood, _nodes, repulsion, tsne
+from shelfwise.models.warp import _epoch, _lists
 from shelfwise.operators import neighbors, scoring, splits
 from shelfwise.plans import ingest
 from shelfwise.plans.models import evaluate_warp, evaluate_warp_outputs, fit_warp_on_split
@@ -86,6 +88,29 @@ def test_warp_does_not_depend_on_the_layout(spark, planted_split):
     assert np.allclose(*layouts, atol=1e-4)
 
 
+def test_warp_looks_up_few_books_at_once_for_a_reader_of_very_many():
+    class Books:
+        most = 0
+
+        def take(self, ids):
+            self.most = max(self.most, len(ids))
+            return np.sin(ids[:, None] + np.arange(4.0))
+
+    def epoch(rows_per_chunk):
+        books, vec = Books(), np.full((2, 4), 0.1)
+        readers = pa.RecordBatch.from_arrays(
+            [pa.array([0, 1], pa.int32()), pa.array([list(range(0, 9000, 2)), [3, 5]], pa.list_(pa.int32())), _lists(vec), _lists(vec * 0)],
+            names=["user", "books", "vec", "acc"])
+        out = pa.Table.from_batches(_epoch(books, 9000, 0, 0.01, 10, rows_per_chunk, 1)(iter([readers]))).to_pandas()
+        sums = out[out.book.notna()].groupby("book")["grad"].agg(lambda g: np.sum(np.stack(g.to_list()), axis=0))
+        return books.most, np.stack(out[out.user.notna()].sort_values("user")["vec"].to_list()), np.stack(sums.to_list())
+
+    most, vec, grad = epoch(100)
+    _, whole_vec, whole_grad = epoch(100_000)
+    assert most <= 100
+    assert np.allclose(vec, whole_vec) and np.abs(grad - whole_grad).max() < 100
+
+
 def test_warp_evaluates_written_splits_without_test_readers(spark, planted_split, scratch):
     for split, rows in {"train": "split = 'train'", "val": "split = 'val'", "test": "false"}.items():
         planted_split.where(rows).select("user_id", "book_id", "rating").write.parquet(f"{scratch}/{split}")
