@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from planted import planted_events
-from shelfwise.models.als import als_fit
+from shelfwise.models.als import als_fit, block_count
 from shelfwise.models.tsne import Neighbourhood, _nodes, repulsion, tsne
 from shelfwise.models.warp import _epoch, _lists
 from shelfwise.operators import neighbors, scoring, splits
@@ -48,6 +48,10 @@ def test_als_solves_its_normal_equations_and_beats_the_mean(planted_split):
     assert worst < 1e-4
 
 
+def test_als_takes_no_more_blocks_than_cores_until_they_grow_large():
+    assert [block_count(n, 12, 250_000) for n in (0, 15_000, 1_000_000, 60_000_000, 960_000_000)] == [1, 1, 4, 12, 120]
+
+
 def _oracle_auc(spark, matrices, planted_split):
     users = planted_split.select("user_id").distinct()
     one_hot = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda j: (j == F.col("k") % 4).cast("double"))
