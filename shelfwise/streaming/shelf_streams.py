@@ -49,13 +49,14 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, until_done: bool = Tru
 # ---------------------------------------------------------------- current shelf state
 
 def upsert_current_shelf(batch: DataFrame, batch_id: int, table_dir: str, compact_every: int = 8) -> None:
-    """Merge one micro-batch into the current-state table (idempotent per batch id)."""
-    reduced = current_shelf_state(batch.select(*EVENT_COLUMNS))
-    write_part(reduced, table_dir, "delta", batch_id)
+    """Merge one micro-batch into the current-state table (idempotent per batch id).
+
+    Every ``compact_every``-th micro-batch is reduced together with the log before it, and so is written once.
+    """
+    events, kind = batch.select(*EVENT_COLUMNS), "delta"
     if compact_every and (batch_id + 1) % compact_every == 0:
-        spark = batch.sparkSession
-        merged = current_shelf_state(read_log(spark, table_dir, SHELF_EVENTS, upto=batch_id))
-        write_part(merged, table_dir, "base", batch_id)
+        events, kind = read_log(batch.sparkSession, table_dir, SHELF_EVENTS, upto=batch_id - 1).unionByName(events), "base"
+    write_part(current_shelf_state(events), table_dir, kind, batch_id)
 
 
 def read_current_shelf(spark: SparkSession, table_dir: str) -> DataFrame:

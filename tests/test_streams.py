@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.shelf_state import current_shelf_state
 from shelfwise.sources.tables import read_shelf_events
 from shelfwise.streaming import shelf_streams
+from shelfwise.streaming.store import list_parts
 
 
 def _event_files(spark, sf001, folder, files=6):
@@ -58,3 +59,10 @@ def test_activity_stream_goes_on_after_the_end_of_input(spark, sf001, scratch):
     whole, whole_late = shelf_streams.run_book_activity(spark, source, f"{scratch}/whole", f"{scratch}/ckpt-whole")
     assert _same(counts, whole)
     assert _same(late, whole_late)
+
+
+def test_compacting_batch_is_written_once(spark, sf001, scratch):
+    source, table = _event_files(spark, sf001, f"{scratch}/events", files=3), f"{scratch}/table"
+    final = shelf_streams.run_current_shelf(spark, source, table, f"{scratch}/ckpt", compact_every=2)
+    assert list_parts(spark, table) == [("delta", 0), ("base", 1), ("delta", 2)]
+    assert _same(final, current_shelf_state(read_shelf_events(spark, sf001)))
