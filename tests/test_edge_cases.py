@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -192,3 +194,26 @@ def test_join_predictions_keeps_one_row_per_actual_row(spark):
     assert scoring.join_predictions(pred, actual).count() == 2
     empty = scoring.rmse(scoring.join_predictions(pred, actual.where("book_id = 11"))).first()
     assert empty["rmse"] is None and empty["n_scored"] == 0
+
+
+def test_readers_with_few_bytes_still_fill_all_tasks(spark):
+    users = spark.range(300).select(F.col("id").alias("user_id"), F.array(F.lit(1.0)).alias("features"))
+    grouped = users.groupBy("user_id").agg(F.first("features").alias("features"))
+    dealt = scoring.dealt(grouped).select(F.spark_partition_id().alias("part")).distinct().count()
+    assert dealt == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_auc_tells_nearly_equal_scores_apart(spark):
+    users = spark.createDataFrame([(1, [1.0])], "user_id long, features array<double>")
+    items = spark.createDataFrame([(1, [1.0]), (2, [1.0 + 1e-12])], "book_id long, features array<double>")
+    assert scoring.user_auc(users, items, spark.createDataFrame([(1, 2)], "user_id long, book_id long")).first()["auc"] == 1.0
+
+
+def test_best_books_are_not_ranked_anew_for_every_chunk(monkeypatch):
+    rng, sorts, lexsort = np.random.default_rng(1), [], np.lexsort
+    vectors, factors, ids = rng.normal(size=(7, 5)), rng.normal(size=(3200, 5)), np.arange(3200)
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorts.append(1) or lexsort(keys))
+    chunks = ((ids[a:a + 16], factors[a:a + 16], np.zeros(16)) for a in range(0, 3200, 16))
+    row, _, book, _ = scoring._best(vectors, chunks, 10, False, scoring.ReaderBooks(pa.nulls(7, pa.list_(pa.int64()))))
+    assert book.reshape(7, 10).tolist() == np.argsort(-(vectors @ factors.T), axis=1)[:, :10].tolist()
+    assert row.tolist() == np.repeat(np.arange(7), 10).tolist() and len(sorts) < 40
